@@ -73,3 +73,18 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under the shared folder, for one run's output."""
     return shared_path(spark, *parts, uuid.uuid4().hex)
+
+
+def ship_code() -> None:
+    """Send this package's Python functions to executors by value.
+
+    Tasks that run Python (the audio jobs) then need no copy of the package
+    installed on the workers: the functions travel inside the task.
+    """
+    import soundtags
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(soundtags)

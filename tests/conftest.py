@@ -3,6 +3,7 @@ comparison of a job's rows with reference SQL run in DuckDB."""
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -55,6 +56,8 @@ def odd() -> str:
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
