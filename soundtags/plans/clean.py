@@ -79,6 +79,28 @@ def holdout_split(spark: SparkSession, folder: str, test_size: float = 0.2, seed
     return dataset.holdout_split(clean, test_size, seed).select(KEY, "side")
 
 
+def align_by_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Row i of the feature table (ordered by clip name, then values) next
+    to row i of the annotation table (ordered by time of vote, clip and
+    annotator), cut to the shorter table. This pairs rows by position only;
+    the clean table pairs them by clip name and should be preferred."""
+    from soundtags.session import shared_root
+
+    shared_root(spark)
+    feats = read_table(spark, folder, "clip_features")
+    ann = read_table(spark, folder, "annotations")
+    labels = label_columns(ann)
+    left = feats.drop("class") if "class" in feats.columns else feats
+    right = ann.select(KEY, "annotated_at", "annotator_id", *labels)
+    aligned = dataset.align_by_position(
+        left,
+        right,
+        left_order=list(left.columns),
+        right_order=["annotated_at", KEY, "annotator_id", *labels],
+    )
+    return aligned.select("position", *left.columns, F.col(f"right_{KEY}"), *labels).orderBy("position")
+
+
 def profile_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """The profile of the clean table as a string read sees it, in long form:
     (section, item, value). Sections: shape, missing, prevalence, rate,
