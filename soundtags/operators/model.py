@@ -24,19 +24,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soundtags.functions.coerce import feature_array
+from soundtags.operators.forest_arrays import ForestArrays, scores_column
 from soundtags.schema import col
 
 VECTOR = "_features_vec"
 
 
-@dataclass
 class MultiLabelModel:
     """One fitted forest per label, with the ordered label and feature names
-    it was trained on."""
+    it was trained on.
 
-    forests: PipelineModel
-    labels: list[str]
-    features: list[str]
+    ``arrays`` holds the same forests flattened for vectorised scoring once
+    the model has been saved or loaded. A loaded model reads its MLlib
+    forests only when something asks for them: scoring needs just the arrays.
+    """
+
+    def __init__(
+        self,
+        forests: PipelineModel | None,
+        labels: list[str],
+        features: list[str],
+        arrays: ForestArrays | None = None,
+        path: str | None = None,
+    ):
+        self._forests = forests
+        self.labels = list(labels)
+        self.features = list(features)
+        self.arrays = arrays
+        self.path = path
+
+    @property
+    def forests(self) -> PipelineModel:
+        if self._forests is None:
+            if self.path is None:
+                raise ValueError("the model has neither fitted forests nor a saved path")
+            self._forests = PipelineModel.load(f"{self.path}/forests")
+        return self._forests
 
 
 @dataclass
@@ -118,13 +141,23 @@ def train_multilabel(
     return MultiLabelModel(PipelineModel(stages=fitted), list(labels), list(features))
 
 
-def score(model: MultiLabelModel, df: DataFrame, features: Column | None = None) -> DataFrame:
+def score(
+    model: MultiLabelModel, df: DataFrame, features: Column | None = None, engine: str = "auto"
+) -> DataFrame:
     """Adds ``scores``: per label, the probability that it is present.
 
     ``features`` is an ``array<double>`` expression; by default the model's
     own feature columns, coerced (NULL and NaN -> 0.0, infinities kept).
+    ``engine`` "arrays" evaluates the flattened forests on Arrow batches,
+    "mllib" uses the forests' own ``transform``; "auto" takes the arrays
+    when the model has them.
     """
     feats = features if features is not None else feature_array(df, model.features)
+    if engine == "arrays" or (engine == "auto" and model.arrays is not None):
+        if model.arrays is None:
+            raise ValueError("the model has no flattened forests; save or load it first")
+        scores, _ = scores_column(df.sparkSession, model.arrays, feats)
+        return _spread(df).withColumn("scores", scores)
     base = df.withColumn(VECTOR, array_to_vector(feats))
     out = model.forests.transform(base)
     n = len(model.labels)
@@ -132,6 +165,19 @@ def score(model: MultiLabelModel, df: DataFrame, features: Column | None = None)
     return out.withColumn("scores", F.array(*probs)).drop(VECTOR, *[f"_p{i}" for i in range(n)])
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Scoring costs milliseconds per row, far more than moving 40 doubles:
+    a batch input with fewer partitions than the cluster has cores is spread
+    out first (round robin, no key, so no skew). Streams and well-split
+    inputs pass unchanged."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 # ---------------------------------------------------------------- single label
 
 

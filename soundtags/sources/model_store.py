@@ -18,6 +18,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from soundtags.operators.forest_arrays import read_forests
 from soundtags.operators.model import MultiLabelModel, SingleLabelModel
 
 
@@ -41,16 +42,21 @@ def save_model(spark: SparkSession, model: MultiLabelModel, path: str) -> str:
     model.forests.write().overwrite().save(f"{path}/forests")
     _write_lines(spark, model.labels, f"{path}/labels")
     _write_lines(spark, model.features, f"{path}/features")
+    if model.arrays is None:
+        model.arrays = read_forests(spark, f"{path}/forests")
+    if model.path is None:
+        model.path = path
     return path
 
 
 def load_model(spark: SparkSession, path: str, labels_path: str | None = None) -> MultiLabelModel:
     """Load a multi-label model; ``labels_path`` overrides the saved label
     file. Fails when the model or the labels are missing or the label list is
-    empty or does not match the number of forests."""
+    empty or does not match the number of forests. The forests are read as
+    flat arrays; their MLlib objects load only when asked for."""
     path = path.rstrip("/")
     try:
-        forests = PipelineModel.load(f"{path}/forests")
+        arrays = read_forests(spark, f"{path}/forests")
     except Exception as e:
         raise FileNotFoundError(f"model not found at {path}") from e
     try:
@@ -59,10 +65,10 @@ def load_model(spark: SparkSession, path: str, labels_path: str | None = None) -
         raise FileNotFoundError(f"label names not found at {labels_path or path + '/labels'}") from e
     if not labels:
         raise ValueError("the label list is empty")
-    if len(labels) != len(forests.stages):
-        raise ValueError(f"{len(labels)} labels for {len(forests.stages)} forests")
+    if len(labels) != arrays.n_labels:
+        raise ValueError(f"{len(labels)} labels for {arrays.n_labels} forests")
     features = read_lines(spark, f"{path}/features")
-    return MultiLabelModel(forests, labels, features)
+    return MultiLabelModel(None, labels, features, arrays, path)
 
 
 def save_single_label(spark: SparkSession, model: SingleLabelModel, path: str) -> str:

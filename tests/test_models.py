@@ -95,3 +95,11 @@ def test_single_label_forest(spark, learnable):
     assert sorted(m.classes) == ["down", "up"]
     acc = forest.predict_class(m, df).select(F.avg((F.col("class") == F.col("predicted_class")).cast("double"))).collect()[0][0]
     assert acc > 0.9
+
+
+def test_flattened_forests_score_like_mllib(spark, learnable, fitted):
+    model_store.save_model(spark, fitted, fresh_path(spark, "test-models"))
+    a = forest.score(fitted, learnable, engine="arrays").select("audio_filename", F.col("scores").alias("a"))
+    b = forest.score(fitted, learnable, engine="mllib").select("audio_filename", F.col("scores").alias("b"))
+    diff = a.join(b, "audio_filename").select(F.max(F.array_max(F.zip_with("a", "b", lambda x, y: F.abs(x - y))))).collect()[0][0]
+    assert diff < 1e-12
