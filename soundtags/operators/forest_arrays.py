@@ -26,6 +26,9 @@ from soundtags.session import ship_code
 
 # Row-by-tree cells evaluated at once; bounds a task's working memory.
 CELLS_PER_CHUNK = 2_000_000
+# Largest forest (in nodes, about 28 bytes each) shipped as a broadcast;
+# bigger models are scored by MLlib's own transform instead.
+MAX_BROADCAST_NODES = 20_000_000
 
 
 @dataclass
@@ -44,6 +47,13 @@ class ForestArrays:
     def trees_per_label(self) -> np.ndarray:
         return np.bincount(self.tree_label, minlength=self.n_labels)
 
+    @property
+    def n_nodes(self) -> int:
+        return int(len(self.left))
+
+    def fits_broadcast(self) -> bool:
+        return self.n_nodes <= MAX_BROADCAST_NODES
+
 
 def _stage_dirs(spark: SparkSession, forests_path: str) -> list[str]:
     """Stage folders of a saved PipelineModel, in stage order."""

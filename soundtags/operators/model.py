@@ -150,10 +150,11 @@ def score(
     own feature columns, coerced (NULL and NaN -> 0.0, infinities kept).
     ``engine`` "arrays" evaluates the flattened forests on Arrow batches,
     "mllib" uses the forests' own ``transform``; "auto" takes the arrays
-    when the model has them.
+    when the model has them and they are small enough to broadcast.
     """
     feats = features if features is not None else feature_array(df, model.features)
-    if engine == "arrays" or (engine == "auto" and model.arrays is not None):
+    small = model.arrays is not None and model.arrays.fits_broadcast()
+    if engine == "arrays" or (engine == "auto" and small):
         if model.arrays is None:
             raise ValueError("the model has no flattened forests; save or load it first")
         scores, _ = scores_column(df.sparkSession, model.arrays, feats)
