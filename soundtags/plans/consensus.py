@@ -72,6 +72,61 @@ def consensus_cooccurrence(spark: SparkSession, folder: str, limit: int = 10) ->
     return reports.ranked_top(reports.flag_pair_frequency(mv, labels), "pair", limit)
 
 
+def annotator_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per annotator: annotation rows, distinct clips, and the share of
+    label cells where the annotator's presence flag equals the clip's
+    consensus. Low agreement points at unreliable volunteers.
+
+    Busy annotators do much of the work, so the per-annotator sums rely on
+    partial aggregation: each partition ships one row per annotator.
+    """
+    ann = _annotations(spark, folder)
+    labels = label_columns(ann)
+    mv = consensus.majority_vote(ann, labels)
+    truth = mv.select(col(KEY), *[col(c).alias(f"_c{i}") for i, c in enumerate(labels)])
+    flags = consensus.binarize_votes(ann, labels).where(col(KEY).isNotNull())
+    joined = flags.join(truth, on=KEY, how="inner")
+    agree = F.lit(0)
+    for i in range(len(labels)):
+        agree = agree + F.when(F.col("present")[i] == F.col(f"_c{i}"), 1).otherwise(0)
+    return joined.groupBy("annotator_id").agg(
+        F.count(F.lit(1)).alias("n_annotations"),
+        F.count_distinct(col(KEY)).alias("n_clips"),
+        (F.sum(agree) / (F.count(F.lit(1)) * F.lit(len(labels)))).cast("double").alias("agreement"),
+    )
+
+
+def sensor_label_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and label: clips whose consensus holds the label. Shows
+    which sounds each street hears; labels a sensor never hears are absent.
+
+    The vote aggregation carries each clip's sensor, and the per-sensor sums
+    are partially aggregated, so a busy sensor does not skew the shuffle.
+    """
+    ann = _annotations(spark, folder)
+    labels = label_columns(ann)
+    dtypes = {f.name: f.dataType for f in ann.schema.fields}
+    from soundtags.functions.coerce import presence_flag
+
+    per_clip = (
+        ann.where(col(KEY).isNotNull())
+        .groupBy(col(KEY))
+        .agg(
+            F.min("sensor_id").alias("sensor_id"),
+            F.count(F.lit(1)).alias("n"),
+            *[F.sum(presence_flag(col(c), dtypes[c])).alias(f"_s{i}") for i, c in enumerate(labels)],
+        )
+    )
+    held = per_clip.select(
+        "sensor_id", *[F.when(F.col(f"_s{i}") * 2 > F.col("n"), 1).otherwise(0).alias(f"_h{i}") for i in range(len(labels))]
+    )
+    sums = held.groupBy("sensor_id").agg(*[F.sum(f"_h{i}").alias(f"_h{i}") for i in range(len(labels))])
+    rows = F.array(
+        *[F.struct(F.lit(c).alias("label"), F.col(f"_h{i}").cast("long").alias("count")) for i, c in enumerate(labels)]
+    )
+    return sums.select("sensor_id", F.inline(rows)).where(F.col("count") > 0)
+
+
 # Rankings of each clip's labels by annotator agreement (the vote share).
 
 
@@ -203,3 +258,30 @@ SELECT c.audio_filename,
 FROM clips c LEFT JOIN r ON r.audio_filename = c.audio_filename
 GROUP BY c.audio_filename
 """
+
+ANNOTATOR_AGREEMENT_SQL = f"""
+WITH mv AS ({MAJORITY_VOTE_SQL}),
+r AS (
+  SELECT a.annotator_id, a.audio_filename,
+    ({sql_list(_L, '(CASE WHEN (CASE WHEN a."{c}" > 0 THEN 1 ELSE 0 END) = mv."{c}" THEN 1 ELSE 0 END)', ' + ')}) AS agree
+  FROM annotations a JOIN mv ON a.audio_filename = mv.audio_filename
+)
+SELECT annotator_id, count(*) AS n_annotations, count(DISTINCT audio_filename) AS n_clips,
+  CAST(sum(agree) AS DOUBLE) / (count(*) * 14) AS agreement
+FROM r GROUP BY annotator_id
+"""
+
+_SENSOR_ROWS = "\n  UNION ALL ".join(
+    f"SELECT sensor_id, '{c}' AS label, CAST(sum(\"{c}\") AS BIGINT) AS count FROM held GROUP BY sensor_id"
+    for c in _L
+)
+
+SENSOR_LABEL_FREQUENCY_SQL = f"""
+WITH held AS (
+  SELECT min(sensor_id) AS sensor_id,
+    {sql_list(_L, 'CASE WHEN 2 * sum(CASE WHEN "{c}" = 1 THEN 1 ELSE 0 END) > count(*) THEN 1 ELSE 0 END AS "{c}"')}
+  FROM annotations WHERE audio_filename IS NOT NULL GROUP BY audio_filename
+),
+s AS ({_SENSOR_ROWS})
+SELECT * FROM s WHERE count > 0
+"""
