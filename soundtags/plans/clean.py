@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from soundtags.operators import consensus, dataset, profile
 from soundtags.plans.consensus import MAJORITY_VOTE_SQL
 from soundtags.plans.vocabulary import FEATURES, SOUND_LABELS, sql_list
-from soundtags.schema import KEY, label_columns
+from soundtags.schema import CLASS_COLUMN, KEY, label_columns
 from soundtags.sources.tables import read_table
 
 
@@ -110,48 +110,57 @@ def profile_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return profile_table(as_text)
 
 
-def profile_table(df: DataFrame) -> DataFrame:
-    """Long-form profile of any table: (section, item, value double)."""
-    parts = profile.profile(df)
-    out = []
-    shape = parts["shape"]
-    out.append(
-        shape.select(
-            F.inline(
-                F.array(
-                    *[
-                        F.struct(F.lit("shape").alias("section"), F.lit(c).alias("item"), F.col(c).cast("double").alias("value"))
-                        for c in shape.columns
-                    ]
-                )
-            )
+def profile_table(df: DataFrame, key: str = KEY) -> DataFrame:
+    """Long-form profile of any table: (section, item, value double).
+
+    With label columns, shape, missing counts, prevalence and cardinality
+    come from one global aggregate, a single pass over the table. Without
+    labels, the class sections add one grouped count.
+    """
+    from soundtags.functions.coerce import vote_value
+
+    labels = label_columns(df)
+    fields = df.schema.fields
+    n_features = len([c for c in df.columns if c != key and c not in labels])
+    dtypes = {f.name: f.dataType for f in fields}
+    votes = [vote_value(F.col(f"`{c}`"), dtypes[c]) for c in labels]
+    row_total = F.lit(0)
+    for v in votes:
+        row_total = row_total + v
+    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs += [F.count_if(profile._is_missing(F.col(f"`{f.name}`"), f.dataType)).alias(f"m{i}") for i, f in enumerate(fields)]
+    aggs += [F.coalesce(F.sum(v), F.lit(0)).cast("long").alias(f"s{j}") for j, v in enumerate(votes)]
+    aggs += [F.sum(row_total).alias("card")] if labels else []
+    one = df.agg(*aggs)
+
+    def row(section: str, item: str, value) -> F.Column:
+        return F.struct(F.lit(section).alias("section"), F.lit(item).alias("item"), value.cast("double").alias("value"))
+
+    rows = [
+        row("shape", "n_rows", F.col("n")),
+        row("shape", "n_columns", F.lit(len(fields))),
+        row("shape", "n_features", F.lit(n_features)),
+        row("shape", "n_labels", F.lit(len(labels))),
+    ]
+    rows += [row("missing", f.name, F.col(f"m{i}")) for i, f in enumerate(fields)]
+    for j, c in enumerate(labels):
+        rows.append(row("prevalence", c, F.col(f"s{j}")))
+        rows.append(row("rate", c, F.try_divide(F.col(f"s{j}").cast("double"), F.col("n"))))
+    if labels:
+        rows.append(row("cardinality", "avg_positive_labels", F.try_divide(F.col("card").cast("double"), F.col("n"))))
+    result = one.select(F.inline(F.array(*rows)))
+    if not labels and CLASS_COLUMN in df.columns:
+        classes = profile.class_distribution(df).select(
+            F.lit("class").alias("section"),
+            F.coalesce(F.col(CLASS_COLUMN), F.lit("<NULL>")).alias("item"),
+            F.col("count").cast("double").alias("value"),
         )
-    )
-    out.append(
-        parts["missing"].select(
-            F.lit("missing").alias("section"), F.col("column").alias("item"), F.col("missing").cast("double").alias("value")
-        )
-    )
-    if "prevalence" in parts:
-        prev = parts["prevalence"]
-        out.append(prev.select(F.lit("prevalence").alias("section"), F.col("label").alias("item"), F.col("positive_count").cast("double").alias("value")))
-        out.append(prev.select(F.lit("rate").alias("section"), F.col("label").alias("item"), F.col("positive_rate").alias("value")))
-        out.append(
-            parts["cardinality"].select(
-                F.lit("cardinality").alias("section"), F.lit("avg_positive_labels").alias("item"), F.col("avg_positive_labels").alias("value")
-            )
-        )
-    elif "class_distribution" in parts:
-        out.append(
-            parts["class_distribution"].select(
-                F.lit("class").alias("section"), F.coalesce(F.col("class"), F.lit("<NULL>")).alias("item"), F.col("count").cast("double").alias("value")
-            )
+        distinct = profile.distinct_classes(df).select(
+            F.lit("distinct_classes").alias("section"),
+            F.lit("n_with_null").alias("item"),
+            F.col("n_with_null").cast("double").alias("value"),
         )
-        dc = parts["distinct_classes"]
-        out.append(dc.select(F.lit("distinct_classes").alias("section"), F.lit("n_with_null").alias("item"), F.col("n_with_null").cast("double").alias("value")))
-    result = out[0]
-    for part in out[1:]:
-        result = result.unionByName(part)
+        result = result.unionByName(classes).unionByName(distinct)
     return result
 
 
