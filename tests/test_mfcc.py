@@ -126,6 +126,7 @@ def test_decode_variants():
     assert len(cut) == 4000
 
 
+# Broken files below are made up for the test.
 @pytest.mark.parametrize(
     "data",
     [b"", b"\x00" * 100, b"RIFF\x10\x00\x00\x00WAVEjunk", None],
@@ -146,6 +147,7 @@ def test_header_without_samples_and_truncated():
 
 def test_job_reports_errors_and_keeps_going(spark):
     tone = wav_bytes(0.3 * np.sin(np.arange(22050) / 5.0), 22050)
+    # A made-up upload folder: two good clips, junk, an empty file, a note.
     rows = [
         ("/up/day=1/a.wav", tone),
         ("/up/day=1/b.WAV", tone),
