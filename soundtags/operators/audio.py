@@ -44,6 +44,19 @@ WAVEFORM_SCHEMA = StructType(
 )
 
 
+# Arrow batches of audio are bounded by bytes, not rows: a batch of 10,000
+# clips of a few megabytes each would not fit a Python worker.
+ARROW_BATCH_BYTES = str(64 * 1024 * 1024)
+_BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_arrow_batches(df: DataFrame) -> None:
+    """Cap Arrow batch size in bytes unless the session already sets it."""
+    conf = df.sparkSession.conf
+    if conf.get(_BATCH_BYTES_KEY, None) in (None, "", str(2**31 - 1)):
+        conf.set(_BATCH_BYTES_KEY, ARROW_BATCH_BYTES)
+
+
 def wav_files(listing: DataFrame, path_column: str = "path") -> DataFrame:
     """Listed files whose path ends in ``.wav`` in any case."""
     return listing.where(F.lower(col(path_column)).endswith(".wav"))
@@ -85,6 +98,7 @@ def extract_features(
     job: one output row per input file, no shuffle.
     """
     ship_code()
+    bound_arrow_batches(files)
     src = wav_files(files).select("path", "content")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -146,6 +160,7 @@ def decode_waveforms(files: DataFrame) -> DataFrame:
     samples at its own rate (16-bit value / 32768, 8-bit (value - 128) / 128,
     channels averaged)."""
     ship_code()
+    bound_arrow_batches(files)
     return wav_files(files).select("path", "content").mapInPandas(_decode_batches, WAVEFORM_SCHEMA)
 
 

@@ -63,9 +63,20 @@ def _stage_dirs(spark: SparkSession, forests_path: str) -> list[str]:
     return [f"{forests_path}/stages/{i:0{digits}d}_{uid}" for i, uid in enumerate(uids)]
 
 
-def read_forests(spark: SparkSession, forests_path: str) -> ForestArrays:
-    """Flatten the saved per-label forests of a PipelineModel."""
+def stage_count(spark: SparkSession, forests_path: str) -> int:
+    """Number of forests in a saved PipelineModel."""
+    return len(_stage_dirs(spark, forests_path))
+
+
+def read_forests(spark: SparkSession, forests_path: str) -> ForestArrays | None:
+    """Flatten the saved per-label forests of a PipelineModel, or ``None``
+    when they hold more nodes than a broadcast may carry (they are then
+    scored by MLlib). The node count is checked before anything reaches the
+    driver."""
     stages = _stage_dirs(spark, forests_path)
+    n_nodes = spark.read.parquet(*[f"{st}/data" for st in stages]).count()
+    if n_nodes > MAX_BROADCAST_NODES:
+        return None
     label_of = F.create_map(
         *[x for i, st in enumerate(stages) for x in (F.lit(st.rsplit("/", 1)[-1]), F.lit(i))]
     )

@@ -18,7 +18,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from soundtags.operators.forest_arrays import read_forests
+from soundtags.operators.forest_arrays import read_forests, stage_count
 from soundtags.operators.model import MultiLabelModel, SingleLabelModel
 
 
@@ -56,6 +56,7 @@ def load_model(spark: SparkSession, path: str, labels_path: str | None = None) -
     flat arrays; their MLlib objects load only when asked for."""
     path = path.rstrip("/")
     try:
+        n_forests = stage_count(spark, f"{path}/forests")
         arrays = read_forests(spark, f"{path}/forests")
     except Exception as e:
         raise FileNotFoundError(f"model not found at {path}") from e
@@ -65,8 +66,8 @@ def load_model(spark: SparkSession, path: str, labels_path: str | None = None) -
         raise FileNotFoundError(f"label names not found at {labels_path or path + '/labels'}") from e
     if not labels:
         raise ValueError("the label list is empty")
-    if len(labels) != arrays.n_labels:
-        raise ValueError(f"{len(labels)} labels for {arrays.n_labels} forests")
+    if len(labels) != n_forests:
+        raise ValueError(f"{len(labels)} labels for {n_forests} forests")
     features = read_lines(spark, f"{path}/features")
     return MultiLabelModel(None, labels, features, arrays, path)
 
