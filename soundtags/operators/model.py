@@ -53,6 +53,9 @@ class MultiLabelModel:
         self.arrays = arrays
         self.path = path
 
+    def has_fitted_forests(self) -> bool:
+        return self._forests is not None
+
     @property
     def forests(self) -> PipelineModel:
         if self._forests is None:

@@ -37,9 +37,29 @@ def read_lines(spark: SparkSession, path: str) -> list[str]:
     return [r.value.strip() for r in rows if r.value is not None and r.value.strip()]
 
 
+def _copy_folder(spark: SparkSession, src: str, dst: str) -> None:
+    """Copy a saved folder with Hadoop's file system API (any cluster store)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    src_path = jvm.org.apache.hadoop.fs.Path(src)
+    dst_path = jvm.org.apache.hadoop.fs.Path(dst)
+    src_fs = src_path.getFileSystem(conf)
+    dst_fs = dst_path.getFileSystem(conf)
+    if dst_fs.exists(dst_path):
+        raise FileExistsError(f"{dst} exists; save to a new folder")
+    if not jvm.org.apache.hadoop.fs.FileUtil.copy(src_fs, src_path, dst_fs, dst_path, False, conf):
+        raise OSError(f"could not copy {src} to {dst}")
+
+
 def save_model(spark: SparkSession, model: MultiLabelModel, path: str) -> str:
+    """Save forests, label names and feature names together. A model loaded
+    from disk whose forests were never needed in memory is saved by copying
+    its forest folder, which is much cheaper than rebuilding the trees."""
     path = path.rstrip("/")
-    model.forests.write().overwrite().save(f"{path}/forests")
+    if model.has_fitted_forests() or model.path is None:
+        model.forests.write().overwrite().save(f"{path}/forests")
+    else:
+        _copy_folder(spark, f"{model.path}/forests", f"{path}/forests")
     _write_lines(spark, model.labels, f"{path}/labels")
     _write_lines(spark, model.features, f"{path}/features")
     if model.arrays is None:
