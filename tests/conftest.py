@@ -24,18 +24,20 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="soundtags-test-")
     session = (
         SparkSession.builder.master("local[*]")
         .appName("soundtags-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
-        .config("spark.checkpoint.dir", os.path.join(scratch, "shared"))
         .config("spark.sql.adaptive.enabled", "true")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        # Only a session without a shared folder gets a scratch one.
+        scratch = tempfile.mkdtemp(prefix="soundtags-test-")
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
