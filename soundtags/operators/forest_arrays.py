@@ -55,32 +55,23 @@ class ForestArrays:
         return self.n_nodes <= MAX_BROADCAST_NODES
 
 
-def _stage_dirs(spark: SparkSession, forests_path: str) -> list[str]:
-    """Stage folders of a saved PipelineModel, in stage order."""
-    meta = spark.read.json(f"{forests_path}/metadata").collect()[0]
-    uids = list(meta["paramMap"]["stageUids"])
-    digits = len(str(len(uids)))
-    return [f"{forests_path}/stages/{i:0{digits}d}_{uid}" for i, uid in enumerate(uids)]
+def forest_dirs(forests_path: str, n_forests: int) -> list[str]:
+    """Folders of the saved per-label forests, in label order."""
+    return [f"{forests_path.rstrip('/')}/{i:03d}" for i in range(n_forests)]
 
 
-def stage_count(spark: SparkSession, forests_path: str) -> int:
-    """Number of forests in a saved PipelineModel."""
-    return len(_stage_dirs(spark, forests_path))
-
-
-def read_forests(spark: SparkSession, forests_path: str) -> ForestArrays | None:
-    """Flatten the saved per-label forests of a PipelineModel, or ``None``
-    when they hold more nodes than a broadcast may carry (they are then
-    scored by MLlib). The node count is checked before anything reaches the
-    driver."""
-    stages = _stage_dirs(spark, forests_path)
+def read_forests(spark: SparkSession, forests_path: str, n_forests: int) -> ForestArrays | None:
+    """Flatten the saved per-label forests, or ``None`` when they hold more
+    nodes than a broadcast may carry (they are then scored by MLlib). The
+    node count is checked before anything reaches the driver."""
+    stages = forest_dirs(forests_path, n_forests)
     n_nodes = spark.read.parquet(*[f"{st}/data" for st in stages]).count()
     if n_nodes > MAX_BROADCAST_NODES:
         return None
     label_of = F.create_map(
         *[x for i, st in enumerate(stages) for x in (F.lit(st.rsplit("/", 1)[-1]), F.lit(i))]
     )
-    stage_name = F.regexp_extract(F.input_file_name(), r"/stages/([^/]+)/data/", 1)
+    stage_name = F.regexp_extract(F.input_file_name(), r"/([0-9]+)/data/", 1)
     nodes = spark.read.parquet(*[f"{st}/data" for st in stages]).select(
         label_of[stage_name].alias("label"),
         F.col("treeID").alias("tree"),

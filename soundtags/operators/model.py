@@ -17,14 +17,14 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soundtags.functions.coerce import feature_array
-from soundtags.operators.forest_arrays import ForestArrays, scores_column
+from soundtags.operators.forest_arrays import ForestArrays, forest_dirs, scores_column
 from soundtags.schema import col
 
 VECTOR = "_features_vec"
@@ -41,7 +41,7 @@ class MultiLabelModel:
 
     def __init__(
         self,
-        forests: PipelineModel | None,
+        forests: list[RandomForestClassificationModel] | None,
         labels: list[str],
         features: list[str],
         arrays: ForestArrays | None = None,
@@ -57,11 +57,14 @@ class MultiLabelModel:
         return self._forests is not None
 
     @property
-    def forests(self) -> PipelineModel:
+    def forests(self) -> list[RandomForestClassificationModel]:
+        """One MLlib forest per label, in label order."""
         if self._forests is None:
             if self.path is None:
                 raise ValueError("the model has neither fitted forests nor a saved path")
-            self._forests = PipelineModel.load(f"{self.path}/forests")
+            self._forests = [
+                RandomForestClassificationModel.load(d) for d in forest_dirs(f"{self.path}/forests", len(self.labels))
+            ]
         return self._forests
 
 
@@ -141,7 +144,7 @@ def train_multilabel(
     for m in fitted:
         # Scoring needs only the probability column.
         m.setPredictionCol("").setRawPredictionCol("")
-    return MultiLabelModel(PipelineModel(stages=fitted), list(labels), list(features))
+    return MultiLabelModel(fitted, list(labels), list(features))
 
 
 def score(
@@ -162,8 +165,9 @@ def score(
             raise ValueError("the model has no flattened forests; save or load it first")
         scores, _ = scores_column(df.sparkSession, model.arrays, feats)
         return _spread(df).withColumn("scores", scores)
-    base = df.withColumn(VECTOR, array_to_vector(feats))
-    out = model.forests.transform(base)
+    out = df.withColumn(VECTOR, array_to_vector(feats))
+    for forest in model.forests:
+        out = forest.transform(out)
     n = len(model.labels)
     probs = [F.element_at(vector_to_array(F.col(f"_p{i}")), 2) for i in range(n)]
     return out.withColumn("scores", F.array(*probs)).drop(VECTOR, *[f"_p{i}" for i in range(n)])

@@ -46,7 +46,7 @@ _LOADED: dict[tuple[str, str], object] = {}
 
 def _slot(folder: str, kind: str) -> str:
     digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
-    return f"{kind}-v1-{digest}"
+    return f"{kind}-v2-{digest}"
 
 
 # ------------------------------------------------------------- multi-label

@@ -2,7 +2,8 @@
 
 A saved multi-label model is a folder:
 
-- ``forests/``  the MLlib ``PipelineModel`` of per-label forests
+- ``forests/``  one MLlib ``RandomForestClassificationModel`` per label, in
+  folders ``000``, ``001``, ... in label order
 - ``labels/``   the label names, one per line, in model order
 - ``features/`` the feature column names, one per line, in model order
 
@@ -18,7 +19,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from soundtags.operators.forest_arrays import read_forests, stage_count
+from concurrent.futures import ThreadPoolExecutor
+
+from soundtags.operators.forest_arrays import forest_dirs, read_forests
 from soundtags.operators.model import MultiLabelModel, SingleLabelModel
 
 
@@ -57,13 +60,20 @@ def save_model(spark: SparkSession, model: MultiLabelModel, path: str) -> str:
     its forest folder, which is much cheaper than rebuilding the trees."""
     path = path.rstrip("/")
     if model.has_fitted_forests() or model.path is None:
-        model.forests.write().overwrite().save(f"{path}/forests")
+        dirs = forest_dirs(f"{path}/forests", len(model.forests))
+
+        def write(i: int) -> None:
+            model.forests[i].write().overwrite().save(dirs[i])
+
+        # Each save serialises its trees on the driver; save them side by side.
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            list(pool.map(write, range(len(dirs))))
     else:
         _copy_folder(spark, f"{model.path}/forests", f"{path}/forests")
     _write_lines(spark, model.labels, f"{path}/labels")
     _write_lines(spark, model.features, f"{path}/features")
     if model.arrays is None:
-        model.arrays = read_forests(spark, f"{path}/forests")
+        model.arrays = read_forests(spark, f"{path}/forests", len(model.labels))
     if model.path is None:
         model.path = path
     return path
@@ -76,8 +86,8 @@ def load_model(spark: SparkSession, path: str, labels_path: str | None = None) -
     flat arrays; their MLlib objects load only when asked for."""
     path = path.rstrip("/")
     try:
-        n_forests = stage_count(spark, f"{path}/forests")
-        arrays = read_forests(spark, f"{path}/forests")
+        n_forests = len(read_lines(spark, f"{path}/labels"))
+        arrays = read_forests(spark, f"{path}/forests", n_forests)
     except Exception as e:
         raise FileNotFoundError(f"model not found at {path}") from e
     try:
