@@ -23,6 +23,17 @@ LISTING_SCHEMA = StructType(
 )
 
 
+# The columns Spark's binaryFile source produces.
+BINARY_FILE_SCHEMA = StructType(
+    [
+        StructField("path", StringType(), False),
+        StructField("modificationTime", TimestampType(), False),
+        StructField("length", LongType(), False),
+        StructField("content", BinaryType(), True),
+    ]
+)
+
+
 def _normalise(df: DataFrame) -> DataFrame:
     return df.select(
         F.col("path"),
@@ -45,6 +56,7 @@ def stream_upload_folder(spark: SparkSession, folder: str, max_files_per_trigger
     """The same listing as a stream: new files as they arrive, oldest first."""
     reader = (
         spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("latestFirst", "false")
     )
