@@ -51,6 +51,15 @@ def dashboard_reports(spark: SparkSession, folder: str, out_dir: str | None = No
     return write_and_read_reports(spark, reports.dashboard_reports(_predictions(spark, folder)), out_dir)
 
 
+def reports_from_csv(spark: SparkSession, predictions_path: str, out_dir: str) -> DataFrame:
+    """The reporting job over a prediction table written as header CSV (a
+    file or a folder of parts), read as strings: write the three reports
+    under ``out_dir`` and return them."""
+    from soundtags.sources.tables import read_csv
+
+    return write_and_read_reports(spark, reports.dashboard_reports(read_csv(spark, predictions_path)), out_dir)
+
+
 def write_and_read_reports(spark: SparkSession, report_rows: DataFrame, out_dir: str) -> DataFrame:
     """Write the three reports and return what was written, as one table."""
     from soundtags.sources.tables import read_csv
