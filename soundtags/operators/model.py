@@ -174,13 +174,15 @@ def score(
 
 
 def _spread(df: DataFrame) -> DataFrame:
-    """Scoring costs milliseconds per row, far more than moving 40 doubles:
-    a batch input with fewer partitions than the cluster has cores is spread
-    out first (round robin, no key, so no skew). Streams and well-split
-    inputs pass unchanged."""
-    if df.isStreaming:
-        return df
+    """Scoring costs milliseconds per row, far more than moving 40 doubles,
+    so scoring parallelism should not depend on how the input was split. A
+    batch input with fewer partitions than the cluster has cores is spread
+    out first (round robin, no key, so no skew); a stream is always spread,
+    since a micro-batch may hold a single file. Well-split batch inputs pass
+    unchanged."""
     cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming:
+        return df.repartition(cores)
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
