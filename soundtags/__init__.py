@@ -1,4 +1,4 @@
-"""soundtags: multi-label urban sound analytics as Spark DataFrame operators.
+"""soundtags: multi-label street sound analytics as Spark DataFrame operators.
 
 The package turns sound clips and annotator votes into feature and label
 tables, trains one MLlib random forest per sound label, scores clips in batch

@@ -65,11 +65,11 @@ def evaluate(model: forest.MultiLabelModel, rows: DataFrame) -> DataFrame:
     """Confusion counts of the model's hard decisions (probability > 0.5)
     against the rows' own label columns."""
     scored = forest.score(model, rows)
-    judged = scored.select(
+    decided = scored.select(
         F.array(*[col(c).cast("int") for c in model.labels]).alias("truth"),
         decide.hard_labels(F.col("scores")).alias("pred"),
     )
-    return metrics.confusion(judged, len(model.labels))
+    return metrics.confusion(decided, len(model.labels))
 
 
 def train_multilabel_model(
@@ -297,13 +297,13 @@ def train_baseline_classifier(spark: SparkSession, folder: str) -> DataFrame:
         with _LOCK:
             _MODELS[(spark.sparkContext.applicationId, "single:" + folder)] = path
             _LOADED[(spark.sparkContext.applicationId, path)] = model
-        judged = forest.predict_class(model, test)
+        decided = forest.predict_class(model, test)
         stats = train.agg(
             F.count(F.lit(1)).alias("n_train"), F.count_distinct(col(CLASS_COLUMN)).alias("n_classes")
         ).crossJoin(
-            judged.agg(
+            decided.agg(
                 F.count(F.lit(1)).alias("n_test"),
-                metrics.accuracy(judged, CLASS_COLUMN, "predicted_class").alias("accuracy"),
+                metrics.accuracy(decided, CLASS_COLUMN, "predicted_class").alias("accuracy"),
             )
         )
         result = stats.select(
@@ -331,8 +331,8 @@ def class_report(spark: SparkSession, folder: str) -> DataFrame:
     forest on its hold-out rows, with accuracy, macro and weighted rows."""
     model = saved_single_label_model(spark, folder)
     rows, _ = baseline_rows(spark, folder)
-    judged = forest.predict_class(model, rows.where(F.col("side") == dataset.TEST))
-    return metrics.class_report(judged, CLASS_COLUMN, "predicted_class")
+    decided = forest.predict_class(model, rows.where(F.col("side") == dataset.TEST))
+    return metrics.class_report(decided, CLASS_COLUMN, "predicted_class")
 
 
 def predict_single_class(spark: SparkSession, folder: str) -> DataFrame:

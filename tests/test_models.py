@@ -42,10 +42,10 @@ def test_learns_and_handles_constant_labels(learnable, fitted):
     scored = forest.score(fitted, test)
     rows = scored.select("scores").collect()
     assert all(r.scores[2] == 0.0 and r.scores[3] == 1.0 for r in rows)
-    judged = scored.select(
+    decided = scored.select(
         F.array(*[F.col(c) for c in LABELS]).alias("truth"), decide.hard_labels(F.col("scores")).alias("pred")
     )
-    s = metrics.summary(metrics.confusion(judged, len(LABELS)), len(LABELS)).collect()[0]
+    s = metrics.summary(metrics.confusion(decided, len(LABELS)), len(LABELS)).collect()[0]
     assert s.hamming_loss < 0.15 and s.micro_f1 > 0.8
 
 
