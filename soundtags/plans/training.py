@@ -298,19 +298,21 @@ def train_baseline_classifier(spark: SparkSession, folder: str) -> DataFrame:
             _MODELS[(spark.sparkContext.applicationId, "single:" + folder)] = path
             _LOADED[(spark.sparkContext.applicationId, path)] = model
         decided = forest.predict_class(model, test)
-        stats = train.agg(
+        train_stats = train.agg(
             F.count(F.lit(1)).alias("n_train"), F.count_distinct(col(CLASS_COLUMN)).alias("n_classes")
-        ).crossJoin(
-            decided.agg(
-                F.count(F.lit(1)).alias("n_test"),
-                metrics.accuracy(decided, CLASS_COLUMN, "predicted_class").alias("accuracy"),
-            )
+        ).collect()[0]
+        test_stats = decided.agg(
+            F.count(F.lit(1)).alias("n_test"),
+            metrics.accuracy(decided, CLASS_COLUMN, "predicted_class").alias("accuracy"),
+        ).collect()[0]
+        schema = "n_train bigint, n_test bigint, n_classes bigint, accuracy double"
+        row = (
+            int(train_stats.n_train),
+            int(test_stats.n_test),
+            int(train_stats.n_classes),
+            float(test_stats.accuracy) if test_stats.accuracy is not None else 0.0,
         )
-        result = stats.select(
-            F.col("n_train").cast("long"), F.col("n_test").cast("long"), F.col("n_classes").cast("long"),
-            F.coalesce("accuracy", F.lit(0.0)).alias("accuracy"),
-        )
-        return spark.createDataFrame(result.collect(), result.schema)
+        return spark.createDataFrame([row], schema)
     finally:
         rows.unpersist()
 
