@@ -127,6 +127,29 @@ def sensor_label_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return sums.select("sensor_id", F.inline(rows)).where(F.col("count") > 0)
 
 
+def late_vote_share(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
+    """Per clip: votes, votes given more than ``days`` after the clip's first
+    vote, and their share. Late votes can still flip a consensus, so a high
+    share marks labels that are not settled yet.
+
+    The first vote time is a per-clip minimum (partially aggregated), joined
+    back on the clip key; the counts are a second per-clip aggregate.
+    """
+    ann = _annotations(spark, folder).where(col(KEY).isNotNull())
+    first = ann.groupBy(col(KEY)).agg(F.min("annotated_at").alias("_first"))
+    late = F.col("annotated_at") > F.col("_first") + F.make_dt_interval(F.lit(days))
+    return (
+        ann.select(col(KEY), "annotated_at")
+        .join(first, on=KEY, how="inner")
+        .groupBy(col(KEY))
+        .agg(
+            F.count(F.lit(1)).alias("n_votes"),
+            F.count_if(late).alias("n_late"),
+        )
+        .select(col(KEY), "n_votes", "n_late", (F.col("n_late") / F.col("n_votes")).alias("late_share"))
+    )
+
+
 # Rankings of each clip's labels by annotator agreement (the vote share).
 
 
@@ -285,3 +308,13 @@ WITH held AS (
 s AS ({_SENSOR_ROWS})
 SELECT * FROM s WHERE count > 0
 """
+
+LATE_VOTE_SHARE_SQL = """
+WITH a AS (SELECT audio_filename, annotated_at FROM annotations WHERE audio_filename IS NOT NULL),
+f AS (SELECT audio_filename, min(annotated_at) AS first_at FROM a GROUP BY audio_filename)
+SELECT a.audio_filename, count(*) AS n_votes,
+  count(*) FILTER (WHERE a.annotated_at > f.first_at + INTERVAL 90 DAY) AS n_late,
+  count(*) FILTER (WHERE a.annotated_at > f.first_at + INTERVAL 90 DAY) / count(*) AS late_share
+FROM a JOIN f ON a.audio_filename = f.audio_filename
+GROUP BY a.audio_filename
+"""
