@@ -103,3 +103,16 @@ def test_flattened_forests_score_like_mllib(spark, learnable, fitted):
     b = forest.score(fitted, learnable, engine="mllib").select("audio_filename", F.col("scores").alias("b"))
     diff = a.join(b, "audio_filename").select(F.max(F.array_max(F.zip_with("a", "b", lambda x, y: F.abs(x - y))))).collect()[0][0]
     assert diff < 1e-12
+
+
+def test_saving_a_loaded_model_copies_it(spark, fitted):
+    first = fresh_path(spark, "test-models")
+    model_store.save_model(spark, fitted, first)
+    loaded = model_store.load_model(spark, first)
+    assert not loaded.has_fitted_forests()
+    second = fresh_path(spark, "test-models")
+    model_store.save_model(spark, loaded, second)
+    again = model_store.load_model(spark, second)
+    assert again.labels == loaded.labels and again.features == loaded.features
+    assert np.array_equal(again.arrays.positive, loaded.arrays.positive)
+    assert np.array_equal(again.arrays.left, loaded.arrays.left)
