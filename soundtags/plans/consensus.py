@@ -150,6 +150,36 @@ def late_vote_share(spark: SparkSession, folder: str, days: int = 90) -> DataFra
     )
 
 
+def resubmission_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per annotator and clip judged at more than one time: the number of
+    distinct submission times and the labels whose vote differs between the
+    first and the last submission (votes compared as stored, NULL equal to
+    NULL). Audits edited judgements.
+
+    Groups are (annotator, clip) pairs, a handful of rows each, so a busy
+    annotator spreads over many groups.
+    """
+    ann = _annotations(spark, folder).where(col(KEY).isNotNull())
+    labels = label_columns(ann)
+    votes = F.array(*[col(c) for c in labels])
+    per_pair = ann.groupBy("annotator_id", col(KEY)).agg(
+        F.count_distinct("annotated_at").alias("n_submissions"),
+        F.min_by(votes, "annotated_at").alias("_first"),
+        F.max_by(votes, "annotated_at").alias("_last"),
+    )
+    names = F.array(*[F.lit(c) for c in labels])
+    changed = F.filter(
+        F.transform(
+            F.arrays_zip(names.alias("n"), F.col("_first").alias("a"), F.col("_last").alias("b")),
+            lambda x: F.when(~x["a"].eqNullSafe(x["b"]), x["n"]),
+        ),
+        lambda x: x.isNotNull(),
+    )
+    return per_pair.where(F.col("n_submissions") > 1).select(
+        "annotator_id", col(KEY), "n_submissions", changed.alias("changed_labels")
+    )
+
+
 # Rankings of each clip's labels by annotator agreement (the vote share).
 
 
@@ -318,3 +348,16 @@ SELECT a.audio_filename, count(*) AS n_votes,
 FROM a JOIN f ON a.audio_filename = f.audio_filename
 GROUP BY a.audio_filename
 """
+
+RESUBMISSION_CHANGES_SQL = f"""
+WITH g AS (
+  SELECT annotator_id, audio_filename, count(DISTINCT annotated_at) AS n_submissions,
+    arg_min([{sql_list(_L, '"{c}"', ', ')}], annotated_at) AS f,
+    arg_max([{sql_list(_L, '"{c}"', ', ')}], annotated_at) AS l
+  FROM annotations WHERE audio_filename IS NOT NULL
+  GROUP BY annotator_id, audio_filename
+)
+SELECT annotator_id, audio_filename, n_submissions,
+  list_filter([{sql_list(_L, "CASE WHEN f[{i} + 1] IS DISTINCT FROM l[{i} + 1] THEN '{c}' END", ', ')}], lambda x: x IS NOT NULL) AS changed_labels
+FROM g WHERE n_submissions > 1
+"""
