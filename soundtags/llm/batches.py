@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 from soundtags.session import fresh_path, ship_code
 
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def map_batches(df: DataFrame, make: Callable[[], Callable], schema: str) -> DataFrame:
     """Run a function over Arrow batches of ``df``.
 
@@ -78,10 +81,16 @@ def windows(hashes: np.ndarray, length: int) -> np.ndarray:
 
 def written(df: DataFrame) -> DataFrame:
     """``df`` stored as Parquet in the shared folder and read back: later steps
-    read the stored rows, also after an executor is lost."""
+    read the stored rows, also after an executor is lost. The shuffle files that
+    led to them are removed at once, as nothing reads them again."""
     spark = df.sparkSession
     path = fresh_path(spark, "llm")
-    df.write.parquet(path)
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
