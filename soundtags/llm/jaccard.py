@@ -3,8 +3,8 @@
 Documents with equal shingle sets are one class. Shingles are ordered from rare
 to frequent by counts over the whole corpus; two sets that are similar enough
 share one of their first shingles in that order, so classes meet on these alone.
-Pairs must pass a length and a positional filter to become candidates; each
-candidate pair is verified once, after a suffix filter on its sets.
+Pairs that meet must pass a length and a positional filter, then a suffix filter
+on small summaries of their sets; what is left is verified once for each pair.
 
 Where many classes meet on a shingle, each is first compared with one of them.
 All that link to it are then one component, and only classes of different
@@ -13,6 +13,8 @@ components still have to be compared with each other.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -26,6 +28,7 @@ from soundtags.session import ship_code
 WORDS = 5  # words of a shingle
 PERCENT = 75  # least similarity
 _BUCKETS = 1 << 19  # of shingle counts; a shingle counts as frequent as its bucket
+_RANGES = 256  # of shingle hashes, whose sizes sum up a set
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -46,26 +49,26 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     table = written(_prefixes(documents, bucket_counts(documents)))
     classes = table.where("n > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
 
+    sums = written(table.where("n > 0").groupBy("class").agg(F.first("summary").alias("summary")))
+
     rows = table.select("class", "n", F.posexplode("prefix").alias("at", "shingle"))
-    place = F.struct("class", "n", "at")
-    met = written(
-        rows.groupBy("shingle").agg(F.min(place).alias("hub"), F.max("class").alias("last")).where("hub.class < last").drop("last")
-    )
-    members = written(rows.join(met, "shingle").groupBy("shingle", "class").agg(*(F.first(c).alias(c) for c in ("n", "at", "hub"))))
+    met = rows.groupBy("shingle").agg(F.min("class").alias("hub"), F.max("class").alias("last"))
+    met = written(met.where("hub < last").drop("last"))
+    members = written(rows.join(met, "shingle").dropDuplicates(["shingle", "class"]))
 
-    hub = members.select(F.col("hub.class").alias("a"), F.col("class").alias("b"), *_sides("hub.", "")).where("a <> b")
-    links = _verified(hub.where(_may_link()).select("a", "b").distinct(), documents, classes)
+    hubs = members.where("class <> hub").select(F.col("hub").alias("a"), F.col("class").alias("b"))
+    links = _verified(hubs.distinct(), documents, sums, classes)
     roots = components(links)
 
     # Classes that meet on a shingle but are not yet connected.
     named = members.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     named = written(named)
     apart = written(named.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("shingle"))
-    named = written(named.join(apart, "shingle").where("class <> hub.class").drop("hub"))
+    named = written(named.join(apart, "shingle").where("class <> hub").drop("hub"))
     left, right = named.alias("l"), named.alias("r")
     rest = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.class") < F.col("r.class")) & (F.col("l.root") != F.col("r.root")))
     rest = rest.select(F.col("l.class").alias("a"), F.col("r.class").alias("b"), *_sides("l.", "r."))
-    more = _verified(rest.where(_may_link()).select("a", "b").distinct(), documents, classes)
+    more = _verified(rest.where(_may_link()).select("a", "b").distinct(), documents, sums, classes)
     roots = components(links.union(more))
 
     named = written(table.select("doc_id", "n", "class").join(roots.withColumnRenamed("node", "class"), "class", "left")
@@ -107,33 +110,46 @@ def class_of(found: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).view(np.int64))
 
 
+def summary(found: np.ndarray) -> bytes:
+    """How many shingles of a set fall in each range of hashes."""
+    return np.bincount((found >> np.uint64(56)).astype(np.int64), minlength=_RANGES).astype(np.uint32).tobytes()
+
+
+def may_be_alike(a: bytes, b: bytes) -> bool:
+    """Length and suffix filter: in each range, two sets share no more than the
+    smaller one holds."""
+    a, b = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
+    return int(np.minimum(a, b).sum()) * (100 + PERCENT) >= int(a.sum() + b.sum()) * PERCENT
+
+
 def _prefixes(documents: DataFrame, counts: np.ndarray) -> DataFrame:
-    """doc_id, size and class of the shingle set, and those of its shingles, rare
-    ones first, of which an alike set must have one."""
+    """doc_id; size, class and summary of the shingle set; and those of its
+    shingles, rare ones first, of which an alike set must have one."""
     shared = documents.sparkSession.sparkContext.broadcast(counts)
 
     def make():
         def work(batch):
-            sizes, classes, firsts = [], [], []
+            sizes, classes, sums, firsts = [], [], [], []
             for text in texts(batch["text"]):
                 found = shingles(text)
                 order = np.lexsort((found, shared.value[(found % np.uint64(_BUCKETS)).astype(np.int64)]))
                 sizes.append(len(found))
                 classes.append(class_of(found))
+                sums.append(summary(found))
                 firsts.append(found[order[: len(found) - (PERCENT * len(found) + 99) // 100 + 1]].view(np.int64))
             offsets = np.concatenate([[0], np.cumsum([len(f) for f in firsts])]).astype(np.int32)
             firsts = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(firsts), pa.int64()))
-            return [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), firsts]
+            return [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), pa.array(sums, pa.binary()), firsts]
 
         return work
 
     kind = dict(documents.dtypes)["doc_id"]
-    return map_batches(documents, make, f"doc_id {kind}, n long, class long, prefix array<long>")
+    return map_batches(documents, make, f"doc_id {kind}, n long, class long, summary binary, prefix array<long>")
 
 
-def _verified(pairs: DataFrame, documents: DataFrame, classes: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, documents: DataFrame, sums: DataFrame, classes: DataFrame) -> DataFrame:
     """Those pairs of classes (a, b) whose shingle sets are alike."""
-    pairs = written(pairs)
+    pairs = written(_kept_pairs(pairs, sums, "summary", may_be_alike))
     asked = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct().join(classes, "class")
 
     def make_sets():
@@ -146,29 +162,30 @@ def _verified(pairs: DataFrame, documents: DataFrame, classes: DataFrame) -> Dat
         return work
 
     sets = written(map_batches(documents.join(asked, "doc_id").select("class", "text"), make_sets, "class long, shingles binary"))
-    both = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+    return written(_kept_pairs(pairs, sets, "shingles", alike))
+
 
-    def make_check():
+def _kept_pairs(pairs: DataFrame, values: DataFrame, value: str, test: Callable[[bytes, bytes], bool]) -> DataFrame:
+    """The pairs of classes whose values pass a test."""
+    values = values.select("class", value)
+    both = pairs.join(values.toDF("a", "left"), "a").join(values.toDF("b", "right"), "b")
+
+    def make():
         def work(batch):
-            read = lambda value: np.frombuffer(value.as_buffer(), np.uint64)
-            own = pa.array([alike(read(x), read(y)) for x, y in zip(batch["left"], batch["right"])], pa.bool_())
+            read = lambda x: x.as_buffer()
+            own = pa.array([test(read(x), read(y)) for x, y in zip(batch["left"], batch["right"])], pa.bool_())
             return [batch["a"].filter(own), batch["b"].filter(own)]
 
         return work
 
-    return written(map_batches(both, make_check, "a long, b long"))
+    return map_batches(both, make, "a long, b long")
 
 
-def alike(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether two sorted sets have a Jaccard similarity of ``PERCENT`` or more."""
-    total = len(a) + len(b)
-    # Suffix filter: cut both sets at one value; parts share no more than the smaller one holds.
-    cut = len(a) // 2
-    other = int(np.searchsorted(b, a[cut]))
-    if (min(cut, other) + min(len(a) - cut, len(b) - other)) * (100 + PERCENT) < total * PERCENT:
-        return False
+def alike(a: bytes, b: bytes) -> bool:
+    """Whether two shingle sets have a Jaccard similarity of ``PERCENT`` or more."""
+    a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
     shared = len(np.intersect1d(a, b, assume_unique=True))
-    return shared * 100 >= (total - shared) * PERCENT
+    return shared * 100 >= (len(a) + len(b) - shared) * PERCENT
 
 
 def _sides(left: str, right: str) -> list[Column]:
