@@ -29,13 +29,24 @@ def unit_vectors(table: DataFrame, vector: str = "embedding") -> DataFrame:
     """vec_id, label and ``unit`` (length 1, double) of all rows; ``unit`` is
     null where a vector is null, zero, or holds a null or non-finite component,
     and where the label is null."""
-    x = F.transform(F.col(vector), lambda v: v.cast("double"))
-    usable = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    most = F.array_max(F.transform(x, F.abs))  # first scaled, so that squares stay finite
-    scaled = F.transform(x, lambda v: v / most)
-    length = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda s, v: s + v * v))
-    unit = F.when(F.col("label").isNotNull() & usable & (most > 0), F.transform(scaled, lambda v: v / length))
-    return table.select("vec_id", "label", unit.alias("unit"))
+    ship_code()
+
+    @F.pandas_udf("array<double>")
+    def unit(vectors: pd.Series) -> pd.Series:
+        return vectors.map(unit_length)
+
+    vectors = F.when(F.col("label").isNotNull(), F.col(vector).cast("array<double>"))
+    return table.select("vec_id", "label", unit(vectors).alias("unit"))
+
+
+def unit_length(vector: np.ndarray | None) -> np.ndarray | None:
+    """A vector scaled to length 1, or None where it has no direction."""
+    x = np.array([] if vector is None else vector, float)
+    most = np.abs(x).max(initial=0)
+    if not np.isfinite(most) or not most:  # a null component reads as NaN
+        return None
+    x = x / most  # first scaled, so that squares stay finite
+    return x / np.sqrt((x * x).sum())
 
 
 def near_duplicates(table: DataFrame, least: float = 0.98, vector: str = "embedding") -> DataFrame:
