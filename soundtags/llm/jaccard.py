@@ -6,9 +6,11 @@ share one of their first shingles in that order, so classes meet on these alone.
 Pairs that meet must pass a length and a positional filter, then a suffix filter
 on small summaries of their sets; what is left is verified once for each pair.
 
-Where many classes meet on a shingle, each is first compared with one of them.
-All that link to it are then one component, and only classes of different
-components still have to be compared with each other.
+Where many classes meet on a shingle, each is first compared with one of them,
+the one whose own shingles are the most frequent: the text that the others were
+copied from has none that only a changed copy has. All that link to it are then
+one component, and only classes of different components still have to be
+compared with each other.
 """
 
 from __future__ import annotations
@@ -51,10 +53,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     sums = written(table.where("n > 0").groupBy("class").agg(F.first("summary").alias("summary")))
 
-    rows = table.select("class", "n", F.posexplode("prefix").alias("at", "shingle"))
-    met = rows.groupBy("shingle").agg(F.min("class").alias("hub"), F.max("class").alias("last"))
-    met = written(met.where("hub < last").drop("last"))
-    members = written(rows.join(met, "shingle").dropDuplicates(["shingle", "class"]))
+    rows = table.select("class", "n", "rarity", F.posexplode("prefix").alias("at", "shingle"))
+    met = rows.groupBy("shingle").agg(F.min(F.struct("rarity", "class"))["class"].alias("hub"), F.min("class").alias("low"), F.max("class").alias("high"))
+    met = written(met.where("low < high").select("shingle", "hub"))
+    members = written(rows.drop("rarity").join(met, "shingle").dropDuplicates(["shingle", "class"]))
 
     hubs = members.where("class <> hub").select(F.col("hub").alias("a"), F.col("class").alias("b"))
     links = _verified(hubs.distinct(), documents, sums, classes)
@@ -123,28 +125,30 @@ def may_be_alike(a: bytes, b: bytes) -> bool:
 
 
 def _prefixes(documents: DataFrame, counts: np.ndarray) -> DataFrame:
-    """doc_id; size, class and summary of the shingle set; and those of its
+    """doc_id; size, class, rarity and summary of the shingle set; and those of its
     shingles, rare ones first, of which an alike set must have one."""
     shared = documents.sparkSession.sparkContext.broadcast(counts)
 
     def make():
         def work(batch):
-            sizes, classes, sums, firsts = [], [], [], []
+            sizes, classes, rarity, sums, firsts = [], [], [], [], []
             for text in texts(batch["text"]):
                 found = shingles(text)
-                order = np.lexsort((found, shared.value[(found % np.uint64(_BUCKETS)).astype(np.int64)]))
+                counts = shared.value[(found % np.uint64(_BUCKETS)).astype(np.int64)]
+                order = np.lexsort((found, counts))
+                rarity.append(-float(np.log(counts).mean()) if len(found) else 0.0)
                 sizes.append(len(found))
                 classes.append(class_of(found))
                 sums.append(summary(found))
                 firsts.append(found[order[: len(found) - (PERCENT * len(found) + 99) // 100 + 1]].view(np.int64))
             offsets = np.concatenate([[0], np.cumsum([len(f) for f in firsts])]).astype(np.int32)
             firsts = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(firsts), pa.int64()))
-            return [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), pa.array(sums, pa.binary()), firsts]
+            return [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), pa.array(rarity, pa.float64()), pa.array(sums, pa.binary()), firsts]
 
         return work
 
     kind = dict(documents.dtypes)["doc_id"]
-    return map_batches(documents, make, f"doc_id {kind}, n long, class long, summary binary, prefix array<long>")
+    return map_batches(documents, make, f"doc_id {kind}, n long, class long, rarity double, summary binary, prefix array<long>")
 
 
 def _verified(pairs: DataFrame, documents: DataFrame, sums: DataFrame, classes: DataFrame) -> DataFrame:
