@@ -17,12 +17,13 @@ from soundtags.session import fresh_path, ship_code
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def map_batches(df: DataFrame, make: Callable[[], Callable], schema: str) -> DataFrame:
+def map_batches(df: DataFrame, make: Callable[[], Callable], schema: str, rows: int = 10_000) -> DataFrame:
     """Run a function over Arrow batches of ``df``.
 
     ``make`` is called once per task and returns the function that turns one
     batch (a dict of column name to Arrow array) into columns in the order of
-    ``schema``, so tables it prepares are built once per task.
+    ``schema``, so tables it prepares are built once per task. It gets at most
+    ``rows`` rows at a time; fewer hold less memory where results are large.
     """
     names = StructType.fromDDL(schema).fieldNames()
     ship_code()
@@ -30,8 +31,8 @@ def map_batches(df: DataFrame, make: Callable[[], Callable], schema: str) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in batches:
-            if batch.num_rows:
-                columns = work(dict(zip(batch.schema.names, batch.columns)))
+            for start in range(0, batch.num_rows, rows):
+                columns = work(dict(zip(batch.schema.names, batch.slice(start, rows).columns)))
                 yield pa.RecordBatch.from_arrays([_arrow(c) for c in columns], names=names)
 
     return df.mapInArrow(run, schema)

@@ -31,6 +31,7 @@ WORDS = 5  # words of a shingle
 PERCENT = 75  # least similarity
 _BUCKETS = 1 << 19  # of shingle counts; a shingle counts as frequent as its bucket
 _RANGES = 256  # of shingle hashes, whose sizes sum up a set
+_WIDE = 32  # wider ranges, for a first look
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -51,7 +52,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     table = written(_prefixes(documents, bucket_counts(documents)))
     classes = table.where("n > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
 
-    sums = written(table.where("n > 0").groupBy("class").agg(F.first("summary").alias("summary")))
+    sums = written(table.where("n > 0").groupBy("class").agg(F.first("summary").alias("summary"), F.first("wide").alias("wide")))
 
     rows = table.select("class", "n", "rarity", F.posexplode("prefix").alias("at", "shingle"))
     met = rows.groupBy("shingle").agg(F.min(F.struct("rarity", "class"))["class"].alias("hub"), F.min("class").alias("low"), F.max("class").alias("high"))
@@ -66,7 +67,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     named = members.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     named = written(named)
     apart = written(named.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("shingle"))
-    named = written(named.join(apart, "shingle").where("class <> hub").drop("hub"))
+    named = written(named.join(apart, "shingle").where("class <> hub").drop("hub").join(sums.select("class", "wide"), "class"))
     left, right = named.alias("l"), named.alias("r")
     rest = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.class") < F.col("r.class")) & (F.col("l.root") != F.col("r.root")))
     rest = rest.select(F.col("l.class").alias("a"), F.col("r.class").alias("b"), *_sides("l.", "r."))
@@ -131,7 +132,7 @@ def _prefixes(documents: DataFrame, counts: np.ndarray) -> DataFrame:
 
     def make():
         def work(batch):
-            sizes, classes, rarity, sums, firsts = [], [], [], [], []
+            sizes, classes, rarity, sums, wide, firsts = [], [], [], [], [], []
             for text in texts(batch["text"]):
                 found = shingles(text)
                 counts = shared.value[(found % np.uint64(_BUCKETS)).astype(np.int64)]
@@ -140,15 +141,16 @@ def _prefixes(documents: DataFrame, counts: np.ndarray) -> DataFrame:
                 sizes.append(len(found))
                 classes.append(class_of(found))
                 sums.append(summary(found))
+                wide.append(np.bincount((found >> np.uint64(59)).astype(np.int64), minlength=_WIDE).astype(np.int32))
                 firsts.append(found[order[: len(found) - (PERCENT * len(found) + 99) // 100 + 1]].view(np.int64))
             offsets = np.concatenate([[0], np.cumsum([len(f) for f in firsts])]).astype(np.int32)
             firsts = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(firsts), pa.int64()))
-            return [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), pa.array(rarity, pa.float64()), pa.array(sums, pa.binary()), firsts]
+            return [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), pa.array(rarity, pa.float64()), pa.array(sums, pa.binary()), pa.array(wide, pa.list_(pa.int32())), firsts]
 
         return work
 
     kind = dict(documents.dtypes)["doc_id"]
-    return map_batches(documents, make, f"doc_id {kind}, n long, class long, rarity double, summary binary, prefix array<long>")
+    return map_batches(documents, make, f"doc_id {kind}, n long, class long, rarity double, summary binary, wide array<int>, prefix array<long>")
 
 
 def _verified(pairs: DataFrame, documents: DataFrame, sums: DataFrame, classes: DataFrame) -> DataFrame:
@@ -193,12 +195,15 @@ def alike(a: bytes, b: bytes) -> bool:
 
 
 def _sides(left: str, right: str) -> list[Column]:
-    return [F.col(f"{side}{c}").alias(f"{c}_{name}") for side, name in ((left, "a"), (right, "b")) for c in ("n", "at")]
+    return [F.col(f"{side}{c}").alias(f"{c}_{name}") for side, name in ((left, "a"), (right, "b")) for c in ("n", "at", "wide")]
 
 
 def _may_link() -> Column:
     """Length and positional filter: what two sets can share at most, given
-    their sizes and the places of one common shingle in their common order."""
+    their sizes and the places of one common shingle in their common order; and
+    what they can share in each of the wider ranges."""
     shared = F.least("at_a", "at_b") + 1 + F.least(F.expr("n_a - at_a"), F.expr("n_b - at_b")) - 1
     alike = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * PERCENT
-    return alike & (shared * (100 + PERCENT) >= (F.col("n_a") + F.col("n_b")) * PERCENT)
+    least = (F.col("n_a") + F.col("n_b")) * PERCENT
+    ranges = F.aggregate(F.zip_with("wide_a", "wide_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
+    return alike & (shared * (100 + PERCENT) >= least) & (ranges * (100 + PERCENT) >= least)

@@ -15,13 +15,14 @@ import hashlib
 import re
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from soundtags.llm.batches import map_batches, texts
 
 SPACE = "▁"  # stands for a space inside pieces
-_CACHED = 400_000  # words, and pairs of pieces, whose result a task keeps
+_CACHED = 200_000  # words, and pairs of pieces, whose result a task keeps
 _LONG_WORD = 100  # characters; longer words are not kept
 _LETTER, _MARK = "[A-Za-zÀ-ÖØ-öø-ɏ]", r"[!-/:-@\[-`{-~]"
 # Text is cut where no piece goes on: before spaces, at line ends, and between
@@ -191,7 +192,7 @@ class Codec:
 def encode(documents: DataFrame, model_path: str) -> DataFrame:
     """doc_id, ids and decoded text of every document; null reads as empty,
     which has no ids and decodes to an empty text."""
-    return _coded(documents, model_path, lambda ids, text: (ids, text), "ids array<int>, decoded string", (pa.list_(pa.int32()), pa.string()))
+    return _coded(documents, model_path, lambda ids, text: (np.array(ids, np.int32), text), "ids array<int>, decoded string", (pa.list_(pa.int32()), pa.string()))
 
 
 def digests(documents: DataFrame, model_path: str) -> DataFrame:
@@ -222,4 +223,4 @@ def _coded(documents: DataFrame, model_path: str, result, schema: str, types: tu
         return work
 
     kind = dict(documents.dtypes)["doc_id"]
-    return map_batches(documents.select("doc_id", "text"), make, f"doc_id {kind}, {schema}")
+    return map_batches(documents.select("doc_id", "text"), make, f"doc_id {kind}, {schema}", rows=500)
