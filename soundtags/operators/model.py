@@ -28,6 +28,7 @@ from soundtags.operators.forest_arrays import ForestArrays, forest_dirs, scores_
 from soundtags.schema import col
 
 VECTOR = "_features_vec"
+MAX_TRAINING_ROWS = 30_000  # rows that a forest is fitted on, which bounds its size
 
 
 class MultiLabelModel:
@@ -93,6 +94,16 @@ def _binary_target(name: str, i: int) -> Column:
     return F.when(col(name) == 1, 1.0).otherwise(0.0).alias(f"_y{i}", metadata=meta)
 
 
+def bounded_sample(df: DataFrame, features: list[str], max_rows: int) -> DataFrame:
+    """About ``max_rows`` rows of ``df``, or all when it has no more: those whose
+    hashed features are smallest, so a repeated run fits on the same rows."""
+    rows = df.count()
+    if rows <= max_rows:
+        return df
+    place = F.pmod(F.xxhash64(feature_array(df, features)), F.lit(1 << 30))
+    return df.where(place < int((1 << 30) * max_rows / rows))
+
+
 def _forest(i: int, num_trees: int, max_depth: int, seed: int) -> RandomForestClassifier:
     return RandomForestClassifier(
         featuresCol=VECTOR,
@@ -117,8 +128,10 @@ def train_multilabel(
     max_depth: int = 20,
     seed: int = 42,
     parallelism: int = 4,
+    max_rows: int = MAX_TRAINING_ROWS,
 ) -> MultiLabelModel:
-    """Fit an independent binary forest per label on ``df``.
+    """Fit an independent binary forest per label on at most about ``max_rows``
+    rows of ``df``.
 
     The training frame (features as one vector, targets as doubles) is
     persisted once and shared by all fits; ``parallelism`` forests are fitted
@@ -127,6 +140,7 @@ def train_multilabel(
     """
     if not labels:
         raise ValueError("no label columns to train on")
+    df = bounded_sample(df, features, max_rows)
     data = df.select(
         array_to_vector(feature_array(df, features)).alias(VECTOR),
         *[_binary_target(c, i) for i, c in enumerate(labels)],
@@ -174,18 +188,9 @@ def score(
 
 
 def _spread(df: DataFrame) -> DataFrame:
-    """Scoring costs milliseconds per row, far more than moving 40 doubles,
-    so scoring parallelism should not depend on how the input was split. A
-    batch input with fewer partitions than the cluster has cores is spread
-    out first (round robin, no key, so no skew); a stream is always spread,
-    since a micro-batch may hold a single file. Well-split batch inputs pass
-    unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming:
-        return df.repartition(cores)
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """A micro-batch may hold a single file, so a stream is spread over the
+    cores before scoring. Batch inputs keep the partitions they have."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if df.isStreaming else df
 
 
 # ---------------------------------------------------------------- single label
@@ -198,11 +203,14 @@ def train_single_label(
     num_trees: int = 100,
     max_depth: int = 30,
     seed: int = 42,
+    max_rows: int = MAX_TRAINING_ROWS,
 ) -> SingleLabelModel:
-    """Fit one multi-class forest predicting the ``target`` strings.
+    """Fit one multi-class forest predicting the ``target`` strings, on at most
+    about ``max_rows`` rows.
 
     MLlib caps tree depth at 30, the deepest a forest here can grow.
     """
+    df = bounded_sample(df, features, max_rows)
     data = df.select(
         array_to_vector(feature_array(df, features)).alias(VECTOR), col(target).alias("_target")
     )

@@ -15,6 +15,7 @@ whose label list is empty, is an error.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +80,11 @@ def save_model(spark: SparkSession, model: MultiLabelModel, path: str) -> str:
     return path
 
 
+def _missing(error: AnalysisException, message: str) -> Exception:
+    """FileNotFoundError where a path does not exist, else the error itself."""
+    return FileNotFoundError(message) if error.getCondition() == "PATH_NOT_FOUND" else error
+
+
 def load_model(spark: SparkSession, path: str, labels_path: str | None = None) -> MultiLabelModel:
     """Load a multi-label model; ``labels_path`` overrides the saved label
     file. Fails when the model or the labels are missing or the label list is
@@ -87,13 +93,14 @@ def load_model(spark: SparkSession, path: str, labels_path: str | None = None) -
     path = path.rstrip("/")
     try:
         n_forests = len(read_lines(spark, f"{path}/labels"))
-        arrays = read_forests(spark, f"{path}/forests", n_forests)
-    except Exception as e:
-        raise FileNotFoundError(f"model not found at {path}") from e
+    except AnalysisException as e:
+        raise _missing(e, f"model not found at {path}") from e
+    # A model that is there but cannot be read is an error of its own.
+    arrays = read_forests(spark, f"{path}/forests", n_forests)
     try:
         labels = read_lines(spark, labels_path or f"{path}/labels")
-    except Exception as e:
-        raise FileNotFoundError(f"label names not found at {labels_path or path + '/labels'}") from e
+    except AnalysisException as e:
+        raise _missing(e, f"label names not found at {labels_path or path + '/labels'}") from e
     if not labels:
         raise ValueError("the label list is empty")
     if len(labels) != n_forests:

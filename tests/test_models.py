@@ -116,3 +116,29 @@ def test_saving_a_loaded_model_copies_it(spark, fitted):
     assert again.labels == loaded.labels and again.features == loaded.features
     assert np.array_equal(again.arrays.positive, loaded.arrays.positive)
     assert np.array_equal(again.arrays.left, loaded.arrays.left)
+
+
+def test_training_rows_are_bounded_and_repeatable(learnable):
+    sample = forest.bounded_sample(learnable, FEATS, 200)
+    names = {r.audio_filename for r in sample.collect()}
+    assert 140 <= len(names) <= 260
+    assert names == {r.audio_filename for r in forest.bounded_sample(learnable.repartition(7), FEATS, 200).collect()}
+    assert forest.bounded_sample(learnable, FEATS, 600).count() == 600
+
+
+def test_planning_scores_starts_no_job(spark, learnable, fitted):
+    model_store.save_model(spark, fitted, fresh_path(spark, "models"))  # flattens the forests
+    spark.sparkContext.setJobGroup("plan", "plan only")
+    grouped = learnable.groupBy("audio_filename").agg(*[F.max(c).alias(c) for c in FEATS])
+    forest.score(fitted, grouped)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("plan")
+    spark.sparkContext.setJobGroup("", "")
+    assert not jobs
+
+
+def test_damaged_model_is_not_reported_as_missing(spark):
+    path = fresh_path(spark, "models")
+    spark.createDataFrame([("a_presence",)], "value string").write.text(f"{path}/labels")
+    with pytest.raises(Exception) as error:
+        model_store.load_model(spark, path)
+    assert not isinstance(error.value, FileNotFoundError)
