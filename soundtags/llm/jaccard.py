@@ -31,7 +31,7 @@ WORDS = 5  # words of a shingle
 PERCENT = 75  # least similarity
 _BUCKETS = 1 << 19  # of shingle counts; a shingle counts as frequent as its bucket
 _RANGES = 256  # of shingle hashes, whose sizes sum up a set
-_WIDE = 32  # wider ranges, for a first look
+_WIDE = 128  # wider ranges, for a first look
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -141,7 +141,7 @@ def _prefixes(documents: DataFrame, counts: np.ndarray) -> DataFrame:
                 sizes.append(len(found))
                 classes.append(class_of(found))
                 sums.append(summary(found))
-                wide.append(np.bincount((found >> np.uint64(59)).astype(np.int64), minlength=_WIDE).astype(np.int32))
+                wide.append(np.bincount((found >> np.uint64(57)).astype(np.int64), minlength=_WIDE).astype(np.int32))
                 firsts.append(found[order[: len(found) - (PERCENT * len(found) + 99) // 100 + 1]].view(np.int64))
             offsets = np.concatenate([[0], np.cumsum([len(f) for f in firsts])]).astype(np.int32)
             firsts = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(firsts), pa.int64()))
