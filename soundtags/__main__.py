@@ -1,6 +1,7 @@
 """Command line for the batch jobs.
 
     python -m soundtags clean          --tables DIR --out PATH
+    python -m soundtags featurize      --audio DIR --out PATH
     python -m soundtags train          --tables DIR [--model PATH]
     python -m soundtags batch-predict  --input CSV --model PATH --output PATH
                                        [--labels FILE] [--threshold 0.2] [--top-k 5]
@@ -27,6 +28,10 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--tables", required=True)
     p.add_argument("--out", required=True)
 
+    p = sub.add_parser("featurize", help="write the feature table of a folder of WAV files")
+    p.add_argument("--audio", required=True)
+    p.add_argument("--out", required=True)
+
     p = sub.add_parser("train", help="train, evaluate and save the per-label forests")
     p.add_argument("--tables", required=True)
     p.add_argument("--model")
@@ -54,9 +59,15 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(f"soundtags-{args.command}")
 
     if args.command == "clean":
-        from soundtags.plans.clean import write_clean_dataset
+        from soundtags.plans.clean import build_clean_dataset
+
+        build_clean_dataset(spark, args.tables, args.out)
+        print(args.out)
+    elif args.command == "featurize":
+        from soundtags.plans.audio import featurize_folder
 
-        print(write_clean_dataset(spark, args.tables, args.out))
+        featurize_folder(spark, args.audio, args.out)
+        print(args.out)
     elif args.command == "train":
         from soundtags.plans.training import train_multilabel_model
 

@@ -32,9 +32,3 @@ def label_pairs(labels: Column) -> Column:
             ),
         )
     )
-
-
-def pair_name(a: str, b: str) -> str:
-    """The report name of an unordered pair of distinct labels."""
-    lo, hi = (a, b) if a.encode() < b.encode() else (b, a)
-    return f"{lo}{PAIR_SEPARATOR}{hi}"

@@ -61,11 +61,11 @@ def missing_audio(annotations: DataFrame, listing: DataFrame, key: str = KEY) ->
 
 def split_hash(key: str, features: list[str], seed: int) -> F.Column:
     """A uniform number in [0, 1) from the seed and the row's clip key, or
-    from its feature values when the key is NULL or ''. It depends only on
-    the row's content, never on partitioning or order."""
+    from its feature values when the key is NULL. It depends only on the
+    row's content, never on partitioning or order."""
     k = col(key) if key else F.lit(None)
     content = F.concat_ws(",", *[col(c).cast("string") for c in features]) if features else F.lit("")
-    basis = F.when(k.isNull() | (k == F.lit("")), F.concat(F.lit("row:"), content)).otherwise(
+    basis = F.when(k.isNull(), F.concat(F.lit("row:"), content)).otherwise(
         F.concat(F.lit("key:"), k)
     )
     digest = F.md5(F.concat(F.lit(str(seed)), F.lit(":"), basis))

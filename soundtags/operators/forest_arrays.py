@@ -26,17 +26,13 @@ from soundtags.session import ship_code
 
 # Row-by-tree cells evaluated at once; bounds a task's working memory.
 CELLS_PER_CHUNK = 2_000_000
-# Largest forest (in nodes, about 28 bytes each) shipped as a broadcast;
-# bigger models are scored by MLlib's own transform instead.
-MAX_BROADCAST_NODES = 20_000_000
 
 
 @dataclass
 class ForestArrays:
     feature: np.ndarray  # int32, split feature per node (0 for leaves)
-    threshold: np.ndarray  # float64, split threshold per node
-    left: np.ndarray  # int32, global index of the left child, -1 at leaves
-    right: np.ndarray  # int32, global index of the right child, -1 at leaves
+    threshold: np.ndarray  # float64, split threshold per node (infinite for leaves)
+    children: np.ndarray  # int32, left and right child of each node; a leaf's are itself
     positive: np.ndarray  # float64, leaf share of class 1 (0 where undefined)
     roots: np.ndarray  # int32, global index of each tree's root
     tree_label: np.ndarray  # int32, label index of each tree
@@ -49,10 +45,7 @@ class ForestArrays:
 
     @property
     def n_nodes(self) -> int:
-        return int(len(self.left))
-
-    def fits_broadcast(self) -> bool:
-        return self.n_nodes <= MAX_BROADCAST_NODES
+        return int(len(self.feature))
 
 
 def forest_dirs(forests_path: str, n_forests: int) -> list[str]:
@@ -60,14 +53,10 @@ def forest_dirs(forests_path: str, n_forests: int) -> list[str]:
     return [f"{forests_path.rstrip('/')}/{i:03d}" for i in range(n_forests)]
 
 
-def read_forests(spark: SparkSession, forests_path: str, n_forests: int) -> ForestArrays | None:
-    """Flatten the saved per-label forests, or ``None`` when they hold more
-    nodes than a broadcast may carry (they are then scored by MLlib). The
-    node count is checked before anything reaches the driver."""
+def read_forests(spark: SparkSession, forests_path: str, n_forests: int) -> ForestArrays:
+    """Flatten the saved per-label forests. The rows that forests are fitted on
+    are bounded, and with them the nodes that reach the driver."""
     stages = forest_dirs(forests_path, n_forests)
-    n_nodes = spark.read.parquet(*[f"{st}/data" for st in stages]).count()
-    if n_nodes > MAX_BROADCAST_NODES:
-        return None
     label_of = F.create_map(
         *[x for i, st in enumerate(stages) for x in (F.lit(st.rsplit("/", 1)[-1]), F.lit(i))]
     )
@@ -106,11 +95,12 @@ def read_forests(spark: SparkSession, forests_path: str, n_forests: int) -> Fore
     roots = offsets.astype(np.int32)
     tree_label = np.array([lab for lab, _ in sizes.index], dtype=np.int32)
     depth = _max_depth(g_left, g_right, roots)
+    own = np.arange(len(table), dtype=np.int32)
+    leaf = g_left < 0
     return ForestArrays(
         feature=np.maximum(table["feature"].to_numpy(), 0).astype(np.int32),
-        threshold=table["threshold"].to_numpy(dtype=np.float64),
-        left=g_left,
-        right=g_right,
+        threshold=np.where(leaf, np.inf, table["threshold"].to_numpy(dtype=np.float64)),
+        children=np.stack([np.where(leaf, own, g_left), np.where(leaf, own, g_right)], axis=1).ravel(),
         positive=table["positive"].to_numpy(dtype=np.float64),
         roots=roots,
         tree_label=tree_label,
@@ -141,11 +131,6 @@ def evaluate(forest: ForestArrays, x: np.ndarray) -> np.ndarray:
     out = np.zeros((n, forest.n_labels))
     if n == 0 or n_trees == 0:
         return out
-    own = np.arange(len(forest.left), dtype=np.int64)
-    leaf = forest.left < 0
-    children = np.stack([np.where(leaf, own, forest.left), np.where(leaf, own, forest.right)], axis=1).ravel()
-    threshold = np.where(leaf, np.inf, forest.threshold)
-    feature = forest.feature.astype(np.int64)
     onehot = np.zeros((n_trees, forest.n_labels))
     onehot[np.arange(n_trees), forest.tree_label] = 1.0
     rows_per_chunk = max(1, CELLS_PER_CHUNK // n_trees)
@@ -157,8 +142,8 @@ def evaluate(forest: ForestArrays, x: np.ndarray) -> np.ndarray:
         node = np.tile(forest.roots.astype(np.int64), (m, 1))
         for _ in range(forest.max_depth):
             # x <= threshold goes left, as in MLlib; NaN goes right.
-            right = ~(flat[base + feature[node]] <= threshold[node])
-            node = children[2 * node + right]
+            right = ~(flat[base + forest.feature[node]] <= forest.threshold[node])
+            node = forest.children[2 * node.astype(np.int64) + right]
         out[lo : lo + m] = forest.positive[node] @ onehot
     return out / np.maximum(forest.trees_per_label, 1)
 

@@ -2,9 +2,8 @@
 multi-class forest over the single-label class.
 
 Features travel as one ``array<double>`` column and become an MLlib vector
-with ``array_to_vector`` at the model boundary, so scoring is a plain
-``transform``: the forests evaluate in the JVM, with no Python worker and no
-shuffle. Scores come out as ``scores: array<double>`` in vocabulary order, the
+with ``array_to_vector`` where MLlib fits. The per-label forests are scored as
+flat arrays on Arrow batches, without a shuffle. Scores come out as ``scores: array<double>`` in vocabulary order, the
 input of every decision rule in ``soundtags.functions.decide``.
 
 MLlib names columns positionally (``_y3``, ``_p3``) around the forests, so any
@@ -24,11 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from soundtags.functions.coerce import feature_array
-from soundtags.operators.forest_arrays import ForestArrays, forest_dirs, scores_column
+from soundtags.operators.forest_arrays import ForestArrays, forest_dirs, read_forests, scores_column
 from soundtags.schema import col
+from soundtags.session import fresh_path
 
 VECTOR = "_features_vec"
-MAX_TRAINING_ROWS = 30_000  # rows that a forest is fitted on, which bounds its size
+# Rows that a forest is fitted on, which bounds its size: 150 trees on noisy
+# labels grow about 40 nodes a row, so 14 labels need some 6 million.
+MAX_TRAINING_ROWS = 10_000
 
 
 class MultiLabelModel:
@@ -161,25 +163,38 @@ def train_multilabel(
     return MultiLabelModel(fitted, list(labels), list(features))
 
 
-def score(
-    model: MultiLabelModel, df: DataFrame, features: Column | None = None, engine: str = "auto"
-) -> DataFrame:
+def write_forests(forests: list[RandomForestClassificationModel], path: str) -> None:
+    """Save one folder for each forest, in label order."""
+
+    def write(forest: RandomForestClassificationModel, folder: str) -> None:
+        forest.write().overwrite().save(folder)
+
+    # Each save serialises its trees on the driver; save them side by side.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(write, forests, forest_dirs(path, len(forests))))
+
+
+def score(model: MultiLabelModel, df: DataFrame, features: Column | None = None) -> DataFrame:
     """Adds ``scores``: per label, the probability that it is present.
 
     ``features`` is an ``array<double>`` expression; by default the model's
     own feature columns, coerced (NULL and NaN -> 0.0, infinities kept).
-    ``engine`` "arrays" evaluates the flattened forests on Arrow batches,
-    "mllib" uses the forests' own ``transform``; "auto" takes the arrays
-    when the model has them and they are small enough to broadcast.
+    A model that was never saved has its forests written to the shared folder
+    first, from where they are flattened.
     """
+    if model.arrays is None:
+        path = fresh_path(df.sparkSession, "forests")
+        write_forests(model.forests, path)
+        model.arrays = read_forests(df.sparkSession, path, len(model.labels))
     feats = features if features is not None else feature_array(df, model.features)
-    small = model.arrays is not None and model.arrays.fits_broadcast()
-    if engine == "arrays" or (engine == "auto" and small):
-        if model.arrays is None:
-            raise ValueError("the model has no flattened forests; save or load it first")
-        scores, _ = scores_column(df.sparkSession, model.arrays, feats)
-        return _spread(df).withColumn("scores", scores)
-    out = df.withColumn(VECTOR, array_to_vector(feats))
+    scores, _ = scores_column(df.sparkSession, model.arrays, feats)
+    return _spread(df).withColumn("scores", scores)
+
+
+def score_fitted(model: MultiLabelModel, df: DataFrame) -> DataFrame:
+    """As ``score``, by MLlib's own ``transform`` of the forests in memory. Slow
+    to start; it is there to check a saved model against its original."""
+    out = df.withColumn(VECTOR, array_to_vector(feature_array(df, model.features)))
     for forest in model.forests:
         out = forest.transform(out)
     n = len(model.labels)

@@ -9,7 +9,7 @@ Two inputs carry labels:
 
 Prediction reports explode tokens and pairs inside the row and count them with
 a partially aggregated ``groupBy``: each partition ships at most one row per
-distinct item. Consensus reports need no explode at all: label and pair counts
+distinct item. Pairs of consensus labels are counted the same way; single labels
 are column sums in one global aggregate, since the label set is the schema.
 
 Every top-N report sorts by count descending and breaks ties by name in binary
@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from soundtags.functions.tokens import label_pairs, label_tokens, pair_name
+from soundtags.functions.tokens import label_pairs, label_tokens
 from soundtags.schema import col
 
 REPORT_COUNT_DISTRIBUTION = "predicted_count_distribution"
@@ -192,20 +192,8 @@ def flag_count_distribution(flags: DataFrame, labels: list[str]) -> DataFrame:
 
 def flag_pair_frequency(flags: DataFrame, labels: list[str]) -> DataFrame:
     """(pair, count): rows holding both labels of each pair, pairs with none
-    absent. One global aggregate of L(L-1)/2 products; no explode, no
-    shuffle beyond the final single-row merge."""
-    pairs = [(i, j) for i in range(len(labels)) for j in range(i + 1, len(labels))]
-    if not pairs:
-        return flags.sparkSession.createDataFrame([], "pair string, count bigint")
-    flag = [F.when(col(c) == 1, 1).otherwise(0) for c in labels]
-    sums = flags.agg(*[F.sum(flag[i] * flag[j]).alias(f"p{i}_{j}") for i, j in pairs])
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(pair_name(labels[i], labels[j])).alias("pair"),
-                F.col(f"p{i}_{j}").cast("long").alias("count"),
-            )
-            for i, j in pairs
-        ]
-    )
-    return sums.select(F.inline(rows)).where(F.col("count") > 0)
+    absent. Each row gives only the pairs it holds, which are counted before
+    they are exchanged, so a wide vocabulary costs nothing by itself."""
+    held = F.array_compact(F.array(*[F.when(col(c) == 1, F.lit(c)) for c in labels]).cast("array<string>"))
+    pairs = flags.select(F.explode(label_pairs(held)).alias("pair"))
+    return pairs.groupBy("pair").agg(F.count(F.lit(1)).alias("count"))

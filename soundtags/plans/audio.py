@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from soundtags.functions import decide
 from soundtags.operators import audio, consensus, dataset, metrics
 from soundtags.operators import model as forest
+from soundtags.operators.mfcc import N_MFCC
 from soundtags.plans import training
 from soundtags.schema import KEY, col, label_columns
-from soundtags.session import shared_path
+from soundtags.session import fresh_path, shared_path
 from soundtags.sources import model_store
-from soundtags.sources.tables import read_table
+from soundtags.sources.audio import read_upload_folder
+from soundtags.sources.tables import read_table, stored
 
 UPLOAD_SECONDS = 5.0
 
@@ -28,23 +30,29 @@ def _recordings(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "recordings")
 
 
-def extract_clip_features(spark: SparkSession, folder: str) -> DataFrame:
+def extract_clip_features(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """(path, audio_filename, mfcc, error) for every uploaded ``.wav`` file,
-    whole clips at 22,050 Hz."""
-    return audio.extract_features(_recordings(spark, folder))
+    whole clips at 22,050 Hz. The table is written to ``out_path``,
+    overwriting, or to a new folder under the shared one."""
+    return stored(audio.extract_features(_recordings(spark, folder)), out_path or fresh_path(spark, "clip_features"))
 
 
-def write_clip_features(spark: SparkSession, listing: DataFrame, out_path: str) -> str:
-    """Featurise a listing and write the feature table, keyed by clip name."""
-    audio.extract_features(listing).write.mode("overwrite").parquet(out_path)
-    return out_path
+def featurize_folder(spark: SparkSession, audio_folder: str, out_path: str) -> DataFrame:
+    """The feature table of a folder of WAV files, in the columns that cleaning
+    and training read: clip name and one column for each feature.
+    Files that cannot be decoded go to ``<out_path>_errors`` with the reason."""
+    found = stored(audio.extract_features(read_upload_folder(spark, audio_folder)), fresh_path(spark, "clip_features"))
+    stored(found.where("error is not null").select("path", "error"), f"{out_path.rstrip('/')}_errors")
+    columns = [F.col("mfcc")[i].alias(f"mfcc_{i}") for i in range(N_MFCC)]
+    return stored(found.where("error is null").select(KEY, *columns), out_path)
 
 
-def featurize_annotations(spark: SparkSession, folder: str) -> DataFrame:
-    """Features attached to every annotation whose clip decodes."""
+def featurize_annotations(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Features attached to every annotation whose clip decodes, written like
+    those of ``extract_clip_features``."""
     ann = read_table(spark, folder, "annotations")
     feats = audio.extract_features(_recordings(spark, folder))
-    return audio.featurize_annotations(ann, feats, label_columns(ann))
+    return stored(audio.featurize_annotations(ann, feats, label_columns(ann)), out_path or fresh_path(spark, "annotated_features"))
 
 
 def featurize_waveforms(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,8 +81,11 @@ def clean_from_audio(recordings: DataFrame, annotations: DataFrame) -> DataFrame
     return feats.join(mv, on=KEY, how="inner").select(col(KEY), "mfcc", *[col(c) for c in labels])
 
 
-def build_clean_dataset_from_audio(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_from_audio(_recordings(spark, folder), read_table(spark, folder, "annotations"))
+def build_clean_dataset_from_audio(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """The clean table of the uploaded clips, written as Parquet to
+    ``out_path``, overwriting, or to a new folder under the shared one."""
+    clean = clean_from_audio(_recordings(spark, folder), read_table(spark, folder, "annotations"))
+    return stored(clean, out_path or fresh_path(spark, "clean_audio"))
 
 
 def train_from_audio(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:

@@ -16,7 +16,8 @@ from soundtags.operators import consensus, dataset, profile
 from soundtags.plans.consensus import MAJORITY_VOTE_SQL
 from soundtags.plans.vocabulary import FEATURES, SOUND_LABELS, sql_list
 from soundtags.schema import CLASS_COLUMN, KEY, label_columns
-from soundtags.sources.tables import read_table
+from soundtags.session import fresh_path
+from soundtags.sources.tables import read_table, stored
 
 
 def clean_table(features: DataFrame, annotations: DataFrame) -> DataFrame:
@@ -24,58 +25,55 @@ def clean_table(features: DataFrame, annotations: DataFrame) -> DataFrame:
     return dataset.build_training_table(features, consensus.majority_vote(annotations))
 
 
-def build_clean_dataset(spark: SparkSession, folder: str) -> DataFrame:
+def clean_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The clean training table from ``clip_features`` and ``annotations``."""
     return clean_table(read_table(spark, folder, "clip_features"), read_table(spark, folder, "annotations"))
 
 
-def write_clean_dataset(spark: SparkSession, folder: str, out_path: str) -> str:
-    """Build the clean table and write it as Parquet, overwriting."""
-    build_clean_dataset(spark, folder).write.mode("overwrite").parquet(out_path)
-    return out_path
+def build_clean_dataset(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Write the clean training table as Parquet, overwriting, and return it.
+    Without ``out_path`` it goes to a new folder under the shared one."""
+    return stored(clean_rows(spark, folder), out_path or fresh_path(spark, "clean"))
 
 
 def dataset_shape(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.dataset_shape(build_clean_dataset(spark, folder)).select(
+    return profile.dataset_shape(clean_rows(spark, folder)).select(
         "n_rows", "n_columns", "n_features", "n_labels"
     )
 
 
 def label_prevalence(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.label_prevalence(build_clean_dataset(spark, folder))
+    return profile.label_prevalence(clean_rows(spark, folder))
 
 
 def label_cardinality(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.label_cardinality(build_clean_dataset(spark, folder))
+    return profile.label_cardinality(clean_rows(spark, folder))
 
 
 def label_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.label_counts(build_clean_dataset(spark, folder))
+    return profile.label_counts(clean_rows(spark, folder))
 
 
 def most_common_labels(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
-    return profile.common_labels(build_clean_dataset(spark, folder), n)
+    return profile.common_labels(clean_rows(spark, folder), n)
 
 
 def rarest_labels(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
-    return profile.rare_labels(build_clean_dataset(spark, folder), n)
+    return profile.rare_labels(clean_rows(spark, folder), n)
 
 
-def check_clean_dataset(spark: SparkSession, folder: str) -> DataFrame:
+def check_clean_dataset(spark: SparkSession, folder: str, counts_path: str | None = None) -> DataFrame:
     """Size, feature and label counts, NaN and infinity flags and the value
-    range of the clean table, in one row. ``check_clean_dataset_with_counts``
-    adds the per-label positive counts as a second result."""
-    return profile.dataset_summary(build_clean_dataset(spark, folder))
-
-
-def check_clean_dataset_with_counts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    clean = build_clean_dataset(spark, folder)
-    return profile.dataset_summary(clean), profile.label_counts(clean)
+    range of the clean table, in one row. The clips holding each label are
+    written as a second table, to ``counts_path`` or a new folder."""
+    clean = clean_rows(spark, folder)
+    stored(profile.label_counts(clean), counts_path or fresh_path(spark, "label_counts"))
+    return profile.dataset_summary(clean)
 
 
 def holdout_split(spark: SparkSession, folder: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """(audio_filename, side) for every clean-table row."""
-    clean = build_clean_dataset(spark, folder)
+    clean = clean_rows(spark, folder)
     return dataset.holdout_split(clean, test_size, seed).select(KEY, "side")
 
 
@@ -105,7 +103,7 @@ def profile_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """The profile of the clean table as a string read sees it, in long form:
     (section, item, value). Sections: shape, missing, prevalence, rate,
     cardinality; a table without labels gives class sections instead."""
-    clean = build_clean_dataset(spark, folder)
+    clean = clean_rows(spark, folder)
     as_text = clean.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in clean.columns])
     return profile_table(as_text)
 

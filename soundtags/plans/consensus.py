@@ -216,6 +216,31 @@ def ranked_labels(spark: SparkSession, folder: str, threshold: float = 0.2, k: i
     )
 
 
+def district_noise_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """(district, month, label, clips, share): the share of a district's clips
+    that hold each sound by consensus, month by month (UTC).
+
+    A clip counts once in every district and month that one of its rows names;
+    clips that name no district count under NULL.
+    """
+    ann = _annotations(spark, folder)
+    labels = label_columns(ann)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("recorded_at") / 86400).cast("int"))
+    place = F.struct("district", F.trunc(day, "month").alias("month"))
+    # Districts and months are few, so a clip's set of places stays small.
+    clips = ann.where(col(KEY).isNotNull()).groupBy(KEY).agg(
+        F.collect_set(place).alias("places"),
+        *[(F.avg(F.when(col(c) == 1, 1.0).otherwise(0.0)) > 0.5).cast("int").alias(c) for c in labels],
+    )
+    named = F.filter("places", lambda p: p["district"].isNotNull())
+    clips = clips.withColumn("place", F.explode(F.when(F.size(named) > 0, named).otherwise(F.col("places"))))
+    sums = clips.groupBy("place.district", "place.month").agg(
+        F.count(F.lit(1)).alias("clips"), *[F.avg(col(c)).alias(c) for c in labels]
+    )
+    shares = F.array(*[F.struct(F.lit(c).alias("label"), col(c).alias("share")) for c in labels])
+    return sums.select("district", "month", "clips", F.inline(shares)).select("district", "month", "label", "clips", "share")
+
+
 # ------------------------------------------------------------ reference SQL
 
 _L = SOUND_LABELS
@@ -361,3 +386,14 @@ SELECT annotator_id, audio_filename, n_submissions,
   list_filter([{sql_list(_L, "CASE WHEN f[{i} + 1] IS DISTINCT FROM l[{i} + 1] THEN '{c}' END", ', ')}], lambda x: x IS NOT NULL) AS changed_labels
 FROM g WHERE n_submissions > 1
 """
+
+DISTRICT_NOISE_PROFILE_SQL = f"""
+WITH votes AS ({MAJORITY_VOTE_SQL}),
+rows AS (SELECT DISTINCT audio_filename, district, CAST(date_trunc('month', recorded_at AT TIME ZONE 'UTC') AS DATE) AS month
+  FROM annotations WHERE audio_filename IS NOT NULL),
+places AS (SELECT * FROM rows WHERE district IS NOT NULL OR audio_filename NOT IN
+  (SELECT audio_filename FROM rows WHERE district IS NOT NULL)),
+held AS (UNPIVOT votes ON {sql_list(SOUND_LABELS, '"{c}"', ', ')} INTO NAME label VALUE flag)
+SELECT district, month, label, count(*) AS clips, avg(flag) AS share
+FROM places JOIN held USING (audio_filename) GROUP BY district, month, label
+"""

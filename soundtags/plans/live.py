@@ -50,7 +50,7 @@ def live_label_counts(spark: SparkSession, folder: str, out_dir: str | None = No
     base = out_dir or fresh_path(spark, "streams", "label_counts")
     scored = jobs.request_results(model, _stream_of(spark, folder, "sensor_requests"))
     jobs.write_running_counts(jobs.label_counts_of(scored), f"{base}/table", f"{base}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{base}/table")
+    return jobs.read_running_counts(spark, f"{base}/table")
 
 
 def featurize_upload_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

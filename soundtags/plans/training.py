@@ -24,7 +24,7 @@ from soundtags.functions.coerce import ensure_key
 from soundtags.operators import dataset, metrics
 from soundtags.operators import model as forest
 from soundtags.operators import reports
-from soundtags.plans.clean import build_clean_dataset
+from soundtags.plans.clean import clean_rows
 from soundtags.schema import CLASS_COLUMN, KEY, col, feature_columns, label_columns
 from soundtags.session import fresh_path, shared_path
 from soundtags.sources import model_store
@@ -55,7 +55,7 @@ def _slot(folder: str, kind: str) -> str:
 def training_table(spark: SparkSession, folder: str) -> DataFrame:
     """The clean table without rows holding a missing or non-finite feature,
     with its hold-out ``side``."""
-    clean = build_clean_dataset(spark, folder)
+    clean = clean_rows(spark, folder)
     feats = [c for c in clean.columns if c != KEY and c not in label_columns(clean)]
     usable = forest.finite_rows(clean, feats)
     return dataset.holdout_split(usable, TEST_SIZE, SEED, features=feats)
@@ -119,7 +119,7 @@ def multilabel_model_path(spark: SparkSession, folder: str) -> str:
         model = model_store.load_model(spark, path)
         with _LOCK:
             _LOADED[(spark.sparkContext.applicationId, path)] = model
-    except (FileNotFoundError, ValueError):
+    except FileNotFoundError:
         train_multilabel_model(spark, folder, path)
     with _LOCK:
         _MODELS[key] = path
@@ -227,14 +227,15 @@ def score_and_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def save_load_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the trained model, load it back, and compare scores over every
-    feature row: (labels, n_features, max_score_difference)."""
+    """Save the trained model, load it back, and compare its scores with those
+    of the forests in memory over every feature row: (labels, n_features,
+    max_score_difference)."""
     original = saved_multilabel_model(spark, folder)
     path = fresh_path(spark, "models", "copy")
     model_store.save_model(spark, original, path)
     restored = model_store.load_model(spark, path)
     feats = read_table(spark, folder, "clip_features")
-    scored = forest.score(original, feats).withColumnRenamed("scores", "a")
+    scored = forest.score_fitted(original, feats).withColumnRenamed("scores", "a")
     both = forest.score(restored, scored).withColumnRenamed("scores", "b")
     diff = both.agg(
         F.coalesce(
@@ -276,7 +277,7 @@ def single_label_model_path(spark: SparkSession, folder: str) -> str:
     path = shared_path(spark, "models", _slot(folder, "single"))
     try:
         model = model_store.load_single_label(spark, path)
-    except (FileNotFoundError, ValueError):
+    except FileNotFoundError:
         rows, _, _, model = _baseline(spark, folder)
         model_store.save_single_label(spark, model, path)
         rows.unpersist()
@@ -289,7 +290,8 @@ def single_label_model_path(spark: SparkSession, folder: str) -> str:
 
 def train_baseline_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Train the single-label forest, save it with its class names, and
-    report (n_train, n_test, n_classes, accuracy) on the hold-out rows."""
+    report (n_train, n_test, n_classes, accuracy) on the hold-out rows. The
+    report by class is written beside the model, in ``report``."""
     rows, train, test, model = _baseline(spark, folder)
     try:
         path = shared_path(spark, "models", _slot(folder, "single"))
@@ -298,6 +300,7 @@ def train_baseline_classifier(spark: SparkSession, folder: str) -> DataFrame:
             _MODELS[(spark.sparkContext.applicationId, "single:" + folder)] = path
             _LOADED[(spark.sparkContext.applicationId, path)] = model
         decided = forest.predict_class(model, test)
+        write_csv(metrics.class_report(decided, CLASS_COLUMN, "predicted_class"), f"{path}/report", single_file=True)
         train_stats = train.agg(
             F.count(F.lit(1)).alias("n_train"), F.count_distinct(col(CLASS_COLUMN)).alias("n_classes")
         ).collect()[0]

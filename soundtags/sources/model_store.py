@@ -20,10 +20,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from concurrent.futures import ThreadPoolExecutor
-
-from soundtags.operators.forest_arrays import forest_dirs, read_forests
-from soundtags.operators.model import MultiLabelModel, SingleLabelModel
+from soundtags.operators.forest_arrays import read_forests
+from soundtags.operators.model import MultiLabelModel, SingleLabelModel, write_forests
 
 
 def _write_lines(spark: SparkSession, lines: list[str], path: str) -> None:
@@ -61,18 +59,11 @@ def save_model(spark: SparkSession, model: MultiLabelModel, path: str) -> str:
     its forest folder, which is much cheaper than rebuilding the trees."""
     path = path.rstrip("/")
     if model.has_fitted_forests() or model.path is None:
-        dirs = forest_dirs(f"{path}/forests", len(model.forests))
-
-        def write(i: int) -> None:
-            model.forests[i].write().overwrite().save(dirs[i])
-
-        # Each save serialises its trees on the driver; save them side by side.
-        with ThreadPoolExecutor(max_workers=8) as pool:
-            list(pool.map(write, range(len(dirs))))
+        write_forests(model.forests, f"{path}/forests")
     else:
         _copy_folder(spark, f"{model.path}/forests", f"{path}/forests")
-    _write_lines(spark, model.labels, f"{path}/labels")
     _write_lines(spark, model.features, f"{path}/features")
+    _write_lines(spark, model.labels, f"{path}/labels")  # last: loading starts with these
     if model.arrays is None:
         model.arrays = read_forests(spark, f"{path}/forests", len(model.labels))
     if model.path is None:
@@ -112,18 +103,18 @@ def load_model(spark: SparkSession, path: str, labels_path: str | None = None) -
 def save_single_label(spark: SparkSession, model: SingleLabelModel, path: str) -> str:
     path = path.rstrip("/")
     model.pipeline.write().overwrite().save(f"{path}/pipeline")
-    _write_lines(spark, model.classes, f"{path}/classes")
     _write_lines(spark, model.features, f"{path}/features")
+    _write_lines(spark, model.classes, f"{path}/classes")  # last: loading starts with these
     return path
 
 
 def load_single_label(spark: SparkSession, path: str) -> SingleLabelModel:
     path = path.rstrip("/")
     try:
-        pipeline = PipelineModel.load(f"{path}/pipeline")
-    except Exception as e:
-        raise FileNotFoundError(f"model not found at {path}") from e
-    classes = read_lines(spark, f"{path}/classes")
+        classes = read_lines(spark, f"{path}/classes")
+    except AnalysisException as e:
+        raise _missing(e, f"model not found at {path}") from e
+    pipeline = PipelineModel.load(f"{path}/pipeline")
     if not classes:
         raise ValueError("the class list is empty")
     return SingleLabelModel(pipeline, classes, read_lines(spark, f"{path}/features"))

@@ -25,6 +25,8 @@ from soundtags.operators import model as forest
 from soundtags.operators.requests import score_requests
 from soundtags.plans.audio import UPLOAD_SECONDS, score_uploads
 
+FILES_PER_BATCH = 100  # files that one micro-batch takes at most
+
 
 def append_to_table(
     stream: DataFrame,
@@ -60,11 +62,12 @@ def label_counts_of(scored: DataFrame) -> DataFrame:
 
 def write_running_counts(counts: DataFrame, out_path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Keep running counts in the state store; after every micro-batch write
-    the full current table (bounded by the label vocabulary) to ``out_path``.
-    Rewriting is idempotent, so a replayed batch leaves the same table."""
+    the full current table (bounded by the label vocabulary) to a folder of
+    its own below ``out_path``, so readers always find a complete one. A
+    replayed batch writes the same rows to the same folder."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(out_path)
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{out_path}/version={batch_id}")
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -75,6 +78,14 @@ def write_running_counts(counts: DataFrame, out_path: str, checkpoint: str, once
     return writer.start()
 
 
+def read_running_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """The latest table that ``write_running_counts`` has written. Each is a
+    single file, which appears only when it is complete."""
+    versions = spark.read.parquet(out_path)
+    latest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == latest).drop("version")
+
+
 def upload_features(listing: DataFrame, seconds: float | None = UPLOAD_SECONDS) -> DataFrame:
     """Features of newly uploaded ``.wav`` files, first ``seconds`` only."""
     return audio.extract_features(listing, duration=seconds)
@@ -85,7 +96,8 @@ def upload_predictions(model: forest.MultiLabelModel, listing: DataFrame) -> Dat
     return score_uploads(model, listing)
 
 
-def read_table_stream(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A Parquet table (folder, file or glob) as a stream of its files,
-    oldest first."""
-    return spark.readStream.schema(schema).option("latestFirst", "false").parquet(path)
+def read_table_stream(spark: SparkSession, path: str, schema, files: int = FILES_PER_BATCH, kind: str = "parquet") -> DataFrame:
+    """A Parquet or JSON table (folder, file or glob) as a stream of its files,
+    oldest first. A backlog is read ``files`` files at a time."""
+    reader = spark.readStream.schema(schema).option("latestFirst", "false").option("maxFilesPerTrigger", files)
+    return reader.format(kind).load(path)

@@ -99,8 +99,8 @@ def test_single_label_forest(spark, learnable):
 
 def test_flattened_forests_score_like_mllib(spark, learnable, fitted):
     model_store.save_model(spark, fitted, fresh_path(spark, "test-models"))
-    a = forest.score(fitted, learnable, engine="arrays").select("audio_filename", F.col("scores").alias("a"))
-    b = forest.score(fitted, learnable, engine="mllib").select("audio_filename", F.col("scores").alias("b"))
+    a = forest.score(fitted, learnable).select("audio_filename", F.col("scores").alias("a"))
+    b = forest.score_fitted(fitted, learnable).select("audio_filename", F.col("scores").alias("b"))
     diff = a.join(b, "audio_filename").select(F.max(F.array_max(F.zip_with("a", "b", lambda x, y: F.abs(x - y))))).collect()[0][0]
     assert diff < 1e-12
 
@@ -115,7 +115,7 @@ def test_saving_a_loaded_model_copies_it(spark, fitted):
     again = model_store.load_model(spark, second)
     assert again.labels == loaded.labels and again.features == loaded.features
     assert np.array_equal(again.arrays.positive, loaded.arrays.positive)
-    assert np.array_equal(again.arrays.left, loaded.arrays.left)
+    assert np.array_equal(again.arrays.children, loaded.arrays.children)
 
 
 def test_training_rows_are_bounded_and_repeatable(learnable):

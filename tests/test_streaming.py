@@ -68,7 +68,7 @@ def test_running_label_counts(spark, small_model):
         q.awaitTermination()
         if part:
             _requests(spark, start, 20).write.parquet(f"{src}/{part}")
-    got = {r.label: r["count"] for r in spark.read.parquet(f"{out}/t").collect()}
+    got = {r.label: r["count"] for r in jobs.read_running_counts(spark, f"{out}/t").collect()}
     batch = score_requests(small_model, _requests(spark, 0, 30).unionByName(_requests(spark, 30, 20)))
     want = {
         r.label: r["count"]
