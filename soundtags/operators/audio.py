@@ -14,14 +14,16 @@ the job never fails on a bad file.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, IntegerType, StringType, StructField, StructType
 
-from soundtags.operators.mfcc import N_MFCC, TARGET_RATE, clip_mfcc, decode_wav, mean_mfcc
+from soundtags.operators.mfcc import N_MFCC, TARGET_RATE, DecodeError, clip_mfcc, decode_wav, mean_mfcc, read_pcm
 from soundtags.schema import KEY, col
 from soundtags.session import ship_code
 
@@ -182,3 +184,59 @@ def featurize_waveforms(
         return pd.Series(out)
 
     return mfcc_of(col(samples), col(rate))
+
+
+def native_features(files: DataFrame, n_mfcc: int = N_MFCC) -> DataFrame:
+    """(path, sample_rate, mfcc) of every decodable ``.wav`` file, at its own
+    rate. Samples never leave the task that decodes them."""
+    ship_code()
+    bound_arrow_batches(files)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cache: dict = {}
+        for batch in batches:
+            rows = []
+            for path, content in zip(batch["path"], batch["content"]):
+                try:
+                    samples, rate = decode_wav(content)
+                except DecodeError:
+                    continue
+                rows.append((path, rate, mean_mfcc(samples.astype("float32"), rate, n_mfcc, cache).tolist()))
+            yield pd.DataFrame(rows, columns=["path", "sample_rate", "mfcc"])
+
+    return wav_files(files).select("path", "content").mapInPandas(run, "path string, sample_rate int, mfcc array<double>")
+
+
+QUALITY_SCHEMA = (
+    "path string, decodable boolean, sample_rate int, channels int, truncated boolean, "
+    "seconds double, level_db double, clipped_share double, digest string"
+)
+
+
+def measure_quality(content: bytes | None) -> tuple:
+    """The columns of ``QUALITY_SCHEMA`` from ``decodable`` to ``clipped_share``."""
+    try:
+        samples, rate, width, stated = read_pcm(content)
+    except DecodeError:
+        return False, *[None] * 6
+    frames, channels = samples.shape
+    power = float(np.square(samples).mean())
+    top = 1 - 2.0 ** (1 - 8 * width)
+    clipped = float(((samples == -1) | (samples == top)).mean())
+    return True, rate, channels, frames < stated, frames / rate, 10 * float(np.log10(power)) if power else None, clipped
+
+
+def audio_quality(files: DataFrame) -> DataFrame:
+    """Format, completeness, length, loudness (dB of full scale) and share of
+    clipped samples of every ``.wav`` file, with a digest of its bytes. A file
+    that cannot be decoded gives a row that says so."""
+    ship_code()
+    bound_arrow_batches(files)
+    names = [part.split()[0] for part in QUALITY_SCHEMA.split(", ")]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(p, *measure_quality(c), hashlib.sha256(c or b"").hexdigest()) for p, c in zip(batch["path"], batch["content"])]
+            yield pd.DataFrame(rows, columns=names, dtype=object)
+
+    return wav_files(files).select("path", "content").mapInPandas(run, QUALITY_SCHEMA)

@@ -35,8 +35,9 @@ class DecodeError(ValueError):
     """The bytes are not a usable integer-PCM WAV file."""
 
 
-def decode_wav(data: bytes | None, duration: float | None = None) -> tuple[np.ndarray, int]:
-    """(mono samples as float64 in [-1, 1], sample rate).
+def read_pcm(data: bytes | None, duration: float | None = None) -> tuple[np.ndarray, int, int, int]:
+    """(samples as float64 in [-1, 1) by frame and channel, sample rate, bytes of
+    a sample, frames asked for or stated by the header).
 
     Accepts RIFF WAV with integer PCM of 8, 16, 24 or 32 bits and any channel
     count; extra chunks before the data are skipped. A data chunk cut short
@@ -77,8 +78,14 @@ def decode_wav(data: bytes | None, duration: float | None = None) -> tuple[np.nd
         x = np.frombuffer(raw, dtype="<i4").astype(np.float64) / float(1 << 31)
     else:
         raise DecodeError(f"unsupported sample width {width}")
-    x = x.reshape(-1, channels).mean(axis=1)
-    return x, rate
+    return x.reshape(-1, channels), rate, width, n
+
+
+def decode_wav(data: bytes | None, duration: float | None = None) -> tuple[np.ndarray, int]:
+    """(mono samples as float64 in [-1, 1], sample rate) of a file that
+    :func:`read_pcm` can read."""
+    samples, rate, _, _ = read_pcm(data, duration)
+    return samples.mean(axis=1), rate
 
 
 def resample(y: np.ndarray, rate_in: int, rate_out: int) -> np.ndarray:

@@ -57,8 +57,7 @@ def featurize_annotations(spark: SparkSession, folder: str, out_path: str | None
 
 def featurize_waveforms(spark: SparkSession, folder: str) -> DataFrame:
     """(path, sample_rate, mfcc) from decoded waveforms at their own rate."""
-    waves = audio.decode_waveforms(_recordings(spark, folder)).where(F.col("error").isNull())
-    return waves.select("path", "sample_rate", audio.featurize_waveforms(waves).alias("mfcc"))
+    return audio.native_features(_recordings(spark, folder))
 
 
 def clips_with_audio(spark: SparkSession, folder: str) -> DataFrame:

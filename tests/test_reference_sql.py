@@ -9,7 +9,7 @@ import pytest
 
 from conftest import assert_same_rows
 
-MODULES = ("consensus", "features", "clean", "predictions", "audio", "live")
+MODULES = ("consensus", "features", "clean", "predictions", "audio", "live", "monitoring")
 
 
 def _pairs():
