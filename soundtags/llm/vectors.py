@@ -1,11 +1,12 @@
 """Near-duplicate vectors through a pivot-permutation index.
 
-Reference points (pivots) are drawn from the data. A vector is described by its
-nearest pivots in order, and listed under each of them. Vectors of one list are
-candidates for each other when they share enough pivots; candidates are verified
-by their exact cosine. Long lists are cut into blocks, and pairs of blocks are
-compared as one task each, so no task grows with a list. A task returns sums and
-roots for its vectors, not pairs.
+Reference points (pivots) are drawn from the data so that they lie apart; which
+of several near copies is nearest would be chance. A vector is described by its
+nearest pivots, and listed under as many of them as alike vectors need to meet.
+Vectors of one list are candidates for each other when they share enough pivots;
+candidates are verified by their exact cosine. Long lists are cut into blocks,
+and pairs of blocks are compared as one task each, so no task grows with a list.
+A task returns sums and roots for its vectors, not pairs.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from soundtags.llm.components import components
 from soundtags.session import ship_code
 
 PIVOTS = 48  # reference points; at most 63, as a set of them is a long
+DRAWN = 2_000  # vectors that pivots are chosen from
+APART = 0.7  # cosine that two pivots stay below
 NEAREST = 6  # pivots that describe a vector
 SHARED = 3  # pivots that candidates have in common
 BLOCK = 1_500  # vectors of a list compared at a time
@@ -82,13 +85,26 @@ def nearest_pivots(units: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.argsort(-(units @ pivots.T), axis=1, kind="stable")[:, :NEAREST]
 
 
+def spread_pivots(units: np.ndarray) -> np.ndarray:
+    """The first ``PIVOTS`` vectors that are not alike to one taken before."""
+    taken: list[int] = []
+    free = np.ones(len(units), bool)
+    while free.any() and len(taken) < PIVOTS:
+        taken.append(int(free.argmax()))
+        free &= units @ units[taken[-1]] < APART
+        free[taken[-1]] = False
+    return units[taken]
+
+
 def _listed(points: DataFrame) -> DataFrame:
-    """Each point under each of its nearest pivots (``pivot``), with the set of
-    them as bits (``near``) and the blocks of the list that it is compared in."""
-    sample = sample_by_hash(points.select("point", "unit"), F.col("point"), PIVOTS).collect()
+    """Each point under its nearest pivots (``pivot``), with the set of them as
+    bits (``near``) and the blocks of the list that it is compared in. Of two
+    sets that share ``SHARED`` pivots, the first shared one has at least
+    ``SHARED - 1`` after it in both, so the last ones need no list."""
+    sample = sample_by_hash(points.select("point", "unit"), F.col("point"), DRAWN).collect()
     width = max((len(r.unit) for r in sample), default=0)
-    pivots = [r.unit for r in sample if len(r.unit) == width]
-    pivots = np.array(pivots, float).reshape(len(pivots), width)
+    units = [r.unit for r in sample if len(r.unit) == width]
+    pivots = spread_pivots(np.array(units, float).reshape(len(units), width))
     ship_code()
 
     @F.pandas_udf("array<int>")
@@ -100,7 +116,7 @@ def _listed(points: DataFrame) -> DataFrame:
 
     bits = F.aggregate("order", F.lit(0).cast("long"), lambda s, p: s.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), p)))
     listed = points.withColumn("order", nearest("unit")).withColumn("near", bits).withColumn("size", F.size("unit"))
-    listed = written(listed.withColumn("pivot", F.explode("order")).drop("order"))
+    listed = written(listed.withColumn("pivot", F.explode(F.slice(F.sort_array("order"), 1, NEAREST - SHARED + 1))).drop("order"))
     key = ["label", "size", "pivot"]
     blocks = written(listed.groupBy(key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")))
     listed = listed.join(blocks, key).withColumn("own", F.pmod(F.xxhash64("point", "pivot"), F.col("blocks")).cast("int"))

@@ -98,5 +98,16 @@ def test_near_duplicate_vectors_against_all_pairs(spark, monkeypatch):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found.values())
 
 
+def test_near_copies_of_one_vector_in_a_third_of_the_rows(spark):
+    rng = np.random.default_rng(5)
+    units = np.concatenate([rng.normal(size=64) + rng.normal(size=(700, 64)) * 0.1, rng.normal(size=(1400, 64))])
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(units)], "vec_id long, embedding array<double>, label int")
+    links = (units @ units.T >= 0.98).sum(1) - 1
+    found = {r.vec_id: r.n_links for r in vectors.near_duplicates(table).collect()}
+    assert all(found[i] <= n for i, n in enumerate(links))
+    assert sum(found.values()) >= 0.9 * links.sum() > 100_000
+
+
 def test_no_vectors(spark):
     assert vectors.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0
