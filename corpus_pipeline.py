@@ -32,9 +32,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats documents of scarce languages until all meet their weights."""
+    """Repeats documents of scarce languages until all meet their weights; every
+    document stays."""
     labelled = docs.select("doc_id", F.col("lang").alias("domain"))
-    return mixing.mixed(docs, mixing.fit_rates(docs, labelled, queries.LANGUAGE_WEIGHTS))
+    return mixing.mixed(docs, mixing.fit_rates(docs, labelled, queries.LANGUAGE_WEIGHTS, least=1.0))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

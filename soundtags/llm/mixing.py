@@ -4,7 +4,7 @@ A classifier fitted on a labelled table gives every document a share in each
 domain. Document rates are then fitted by projected gradient least squares, so
 that the expected tokens of each domain match its target: every step sums the
 domains over all documents and moves each rate by the gaps of the domains that
-the document belongs to, never below zero.
+the document belongs to, never below a least rate.
 """
 
 from __future__ import annotations
@@ -86,56 +86,62 @@ def memberships(documents: DataFrame, likelihoods: np.ndarray) -> DataFrame:
     return map_batches(documents.select("doc_id", "text"), make, f"doc_id {kind}, tokens long, shares array<double>")
 
 
-def fit_rates(documents: DataFrame, labelled: DataFrame, weights: dict[str, float]) -> tuple[np.ndarray, np.ndarray]:
-    """The classifier, and the moves that lead to the documents' rates.
+def fit_rates(documents: DataFrame, labelled: DataFrame, weights: dict[str, float], least: float = 0.0) -> tuple[np.ndarray, np.ndarray, float]:
+    """The classifier, the moves that lead to the documents' rates, and ``least``.
 
     ``labelled`` holds doc_id and domain; ``weights`` gives each domain's target
     share of all tokens. The total is the smallest at which no domain has to
-    shrink, so that mixing repeats scarce text and need not give up any. A
-    domain without text cannot reach its target; the others still do.
+    shrink. As most documents belong a little to every domain, some rates can
+    still be below 1. No rate is below ``least``: with 1 the total grows until
+    repeats alone meet the targets, and no document is given up. A domain
+    without text cannot reach its target; the others still do.
     """
     domains = sorted(weights)
     likelihoods = fit_domains(documents, labelled, domains)
     table = written(memberships(documents, likelihoods))
     width = len(domains)
     moves = np.zeros((0, width))
-    now = _totals(table, moves, width)
+    now = _totals(table, moves, least)
     weight = np.array([weights[d] for d in domains], float)
     weight /= weight.sum()
-    target = weight * (now["totals"] / weight).max()
     # Steps are scaled by how domains overlap in the documents.
     scale = np.linalg.pinv(now["overlap"])
+    # Rates of shares @ (total * need) meet the targets; shares sum to 1, so the
+    # smallest entry bounds them all.
+    need = scale @ weight
+    total = max((now["totals"] / weight).max(), (least / need[need > 0]).max(initial=0))
+    target = weight * total
     for _ in range(MAX_STEPS):
         gap = now["totals"] - target
         if np.abs(gap).max() <= TOLERANCE * target.sum():
             break
         moves = np.vstack([moves, scale @ gap])
-        now = _totals(table, moves, width)
-    return likelihoods, moves
+        now = _totals(table, moves, least)
+    return likelihoods, moves, least
 
 
-def rates(documents: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+def rates(documents: DataFrame, model: tuple[np.ndarray, np.ndarray, float]) -> DataFrame:
     """doc_id, tokens, shares (domains in alphabetical order) and rate."""
-    likelihoods, moves = model
+    likelihoods, moves, least = model
     width = moves.shape[1]
 
     def make():
-        return lambda b: [b["doc_id"], b["tokens"], b["shares"], pa.array(apply_rates(_shares(b["shares"], width), moves))]
+        return lambda b: [b["doc_id"], b["tokens"], b["shares"], pa.array(apply_rates(_shares(b["shares"], width), moves, least))]
 
     kind = dict(documents.dtypes)["doc_id"]
     schema = f"doc_id {kind}, tokens long, shares array<double>, rate double"
     return map_batches(memberships(documents, likelihoods), make, schema)
 
 
-def apply_rates(shares: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    """Rates after all moves so far: from 1, projected on zero and above."""
+def apply_rates(shares: np.ndarray, moves: np.ndarray, least: float) -> np.ndarray:
+    """Rates after all moves so far: from 1, projected on ``least`` and above."""
     rate = np.ones(len(shares))
     for move in moves:
-        rate = np.maximum(0.0, rate - shares @ move)
+        rate = np.maximum(least, rate - shares @ move)
     return rate
 
 
-def mixed(documents: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+def mixed(documents: DataFrame, model: tuple[np.ndarray, np.ndarray, float]) -> DataFrame:
     """Every row of ``documents`` as often as its rate says: the whole part, and
     once more with the chance of the rest, drawn from the id's hash. The rate
     follows from the text alone, so no row is moved."""
@@ -144,9 +150,9 @@ def mixed(documents: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFra
 
     @F.pandas_udf("double")
     def rate(column: pd.Series) -> pd.Series:
-        likelihoods, moves = shared.value
+        likelihoods, moves, least = shared.value
         shares = [domain_shares((text or "").encode(), likelihoods) for text in column]
-        return pd.Series(apply_rates(np.array(shares), moves))
+        return pd.Series(apply_rates(np.array(shares), moves, least))
 
     chance = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 20)) / (1 << 20)
     copies = documents.withColumn("_copies", F.floor(rate("text") + chance).cast("int")).where("_copies > 0")
@@ -157,13 +163,14 @@ def _shares(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy().reshape(-1, width)
 
 
-def _totals(table: DataFrame, moves: np.ndarray, width: int) -> dict[str, np.ndarray]:
+def _totals(table: DataFrame, moves: np.ndarray, least: float) -> dict[str, np.ndarray]:
     """Expected tokens by domain at the present rates, and the domains' overlap."""
+    width = moves.shape[1]
 
     def make():
         def add(batch):
             shares, tokens = _shares(batch["shares"], width), batch["tokens"].to_numpy()[:, None]
-            totals = (shares * tokens * apply_rates(shares, moves)[:, None]).sum(0)
+            totals = (shares * tokens * apply_rates(shares, moves, least)[:, None]).sum(0)
             values = np.concatenate([totals, (shares.T @ (shares * tokens)).ravel()])
             return [pa.array(np.arange(len(values)), pa.int32()), pa.array(values)]
 
