@@ -84,9 +84,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 def one_of_each(documents: DataFrame) -> DataFrame:
     """``documents`` without near duplicates: of each component the row with the
-    smallest doc_id stays. Documents without words all stay."""
-    kept = near_duplicates(documents).where("doc_id = component_id").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").select(documents.columns)
+    smallest doc_id stays. Documents without words all stay, and so do those
+    with a null doc_id, which are compared with none."""
+    named = documents.where("doc_id is not null")
+    kept = near_duplicates(named).where("doc_id = component_id").select("doc_id")
+    return named.join(kept, "doc_id", "left_semi").select(documents.columns).union(documents.where("doc_id is null"))
 
 
 def bucket_counts(documents: DataFrame) -> np.ndarray:

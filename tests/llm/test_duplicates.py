@@ -50,6 +50,13 @@ def test_one_of_each_keeps_columns_and_wordless_rows(spark, odd_frame, odd_docum
     assert {1, 2, 3} <= want
 
 
+def test_one_of_each_keeps_rows_without_an_id(spark, prose):
+    text = " ".join(prose(60, 8))
+    rows = [(None, text), (None, text), (None, None), (None, "alone"), (5, text), (6, text), (7, "")]
+    kept = jaccard.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [r for r in rows if r[0] != 6]))
+
+
 @pytest.mark.parametrize("length", [50, 7])
 def test_passages_equal_all_windows(spark, odd_frame, odd_documents, length):
     found = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in substrings.digests(odd_frame, length).collect()}
