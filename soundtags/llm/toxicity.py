@@ -20,11 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from soundtags.llm.batches import map_batches, sample_by_hash, texts
+from soundtags.llm.batches import map_batches, sample_by_hash, texts, written
 from soundtags.session import ship_code
 
 MAX_LABELLED = 20_000  # labelled texts used to fit
-MAX_EXPRESSIONS = 50_000  # expressions with class counts of their own
 # ASCII bytes that are not letters separate words.
 _SPACES = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 
@@ -52,12 +51,12 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", deviation
     both = max(1, totals.ordinary + totals.toxic)
     expected = (F.col("ordinary") + F.col("toxic")) * (totals.toxic / both)
     gap = F.abs(F.col("toxic") - expected) / F.sqrt(expected + 1)
-    own = split.where(gap > deviation / 2).orderBy(gap.desc(), "expression").limit(MAX_EXPRESSIONS).collect()
 
-    shared, everything = _shared_counts(documents, {bytes(r.expression) for r in own})
+    shared = written(_shared_counts(documents))
+    everything = shared.agg(F.sum("shared")).first()[0] or 0
     ratios = {}
-    for row in own:
-        back = max(shared[bytes(row.expression)], 1) / max(everything, 1)
+    for row in split.where(gap > deviation / 2).join(shared, "expression").collect():
+        back = row.shared / everything
         p = []
         for count, total in ((row.toxic, totals.toxic), (row.ordinary, totals.ordinary)):
             explained = total * back
@@ -113,25 +112,20 @@ def _class_counts(known: DataFrame) -> DataFrame:
     return parts.groupBy("expression").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
 
 
-def _shared_counts(documents: DataFrame, wanted: set[bytes]) -> tuple[Counter, int]:
-    """In how many documents of the corpus each wanted expression occurs, and
-    the sum of that count over all expressions."""
-    wanted = documents.sparkSession.sparkContext.broadcast(wanted)
+def _shared_counts(documents: DataFrame) -> DataFrame:
+    """In how many documents of the corpus each expression occurs (``shared``)."""
 
     def make():
         def count(batch):
-            found, total = Counter(), 0
+            found = Counter()
             for text in texts(batch["text"]):
-                words = set(expressions(text))
-                total += len(words)
-                found.update(words & wanted.value)
-            return [pa.array([None, *found], pa.binary()), pa.array([total, *found.values()], pa.int64())]
+                found.update(set(expressions(text)))
+            return [pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())]
 
         return count
 
-    parts = map_batches(documents.select("text"), make, "expression binary, n long")
-    counts = {r.expression and bytes(r.expression): r.n for r in parts.groupBy("expression").agg(F.sum("n").alias("n")).collect()}
-    return Counter({k: v for k, v in counts.items() if k is not None}), counts.get(None, 0)
+    parts = map_batches(documents.select("text"), make, "expression binary, shared long")
+    return parts.groupBy("expression").agg(F.sum("shared").alias("shared"))
 
 
 def _values(documents: DataFrame, ratios: dict) -> DataFrame:

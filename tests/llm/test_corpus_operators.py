@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -143,6 +144,14 @@ def test_toxicity_on_held_out_labels(spark, sf001):
     assert recall >= 0.5 and precision >= 0.8
 
 
+def test_every_expression_can_be_evidence(spark):
+    words = ["".join(w) for w in itertools.islice(itertools.product("abcdefghijklmnop", repeat=4), 60_000)]
+    rows = [(i, " ".join([f"only{chr(97 + i)}", *(words[:30_000] if i < 4 else words[30_000:])]), int(i < 4)) for i in range(16)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    ratios, *_ = toxicity.fit(table, table, deviation=0.1)
+    assert all((ratios[w.encode()] > 0) == (k < 30_000) for k, w in enumerate(words))
+
+
 @pytest.mark.parametrize("module, label", [(quality, "quality"), (toxicity, "toxic")])
 def test_scores_with_few_or_no_labels(spark, odd_frame, module, label):
     schema = f"doc_id long, {label} int"
