@@ -58,7 +58,7 @@ the (at) sign and the [dot] are marks
 order 555-12 and lot 0134-7
 """
 
-_TRIGGER = re.compile(r"[0-9]|[\[(]at[\])]")
+_TRIGGER = re.compile(r"[0-9]|[\[(][aA][tT][\])]")
 _WORD = re.compile(r"[^\s]+")
 _NEAR = 4  # words on each side of a trigger that belong to its sequence
 _EDGES = "\"',.:;!?*#$%&|"  # marks around a word that are not part of it

@@ -123,6 +123,13 @@ def test_written_out_forms_are_found_and_clean_text_is_left(spark, odd_frame):
     assert personal_data.tag(odd_frame).count() == odd_frame.count()
 
 
+@pytest.mark.parametrize("address", ["SAM (AT) EXAMPLE (DOT) COM", "Sam [At] Example [Dot] Com"])
+def test_written_out_addresses_in_upper_case(spark, address):
+    df = spark.createDataFrame([(1, f"write to {address} for the plan")], "doc_id long, text string")  # made up
+    assert personal_data.tag(df).first().spans == f"email:9:{9 + len(address)}"
+    assert personal_data.redacted(df).first().text == "write to [EMAIL] for the plan"
+
+
 def _held_out(spark, folder, module, label, bad, below):
     """Share of the marked rows found, and share of finds that are marked."""
     documents, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
