@@ -21,7 +21,10 @@ DIRECTIONS = 64  # length of a latent vector
 NEIGHBOURS = 9  # votes for each document
 SHARPNESS = 8  # power of the similarity that weights a vote
 _PAIRS = 1 << 16
-_REPEATS = 8  # terms that mark repetition follow the byte pairs
+_REPEATS = 8  # terms that mark repeated words follow the byte pairs
+_FEW = 8  # and then terms that mark few distinct words
+_STRETCH = 50  # words among which distinct ones are counted, so that length has no part
+_TERMS = 8_192  # terms that are held for all labelled texts at a time
 _BLOCK = 256  # documents compared at a time
 
 
@@ -40,6 +43,11 @@ def term_counts(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         if repeated > 0.05:
             ids = np.append(ids, _PAIRS + np.arange(1, step + 1))
             values = np.append(values, np.full(step, norm / 2))
+        distinct = sum(len(set(words[i : i + _STRETCH])) for i in range(0, len(words), _STRETCH)) / len(words)
+        step = int(np.ceil((1 - 2 * distinct) * (_FEW - 1)))  # 0 and below: half of the words or more are distinct
+        if step > 0:
+            ids = np.append(ids, _PAIRS + _REPEATS + np.arange(1, step + 1))
+            values = np.append(values, np.full(step, norm / 2))
     return ids, values
 
 
@@ -67,7 +75,7 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "quality") -> dict
     schema = f"doc_id {dict(documents.dtypes)['doc_id']}, label double, ids array<int>, counts array<float>"
     rows = map_batches(known, make, schema).toArrow().sort_by("doc_id")
     ids, counts = (rows[c].combine_chunks() for c in ("ids", "counts"))
-    n, terms = len(rows), _PAIRS + _REPEATS
+    n, terms = len(rows), _PAIRS + _REPEATS + _FEW
     row = np.repeat(np.arange(n), np.diff(ids.offsets.to_numpy()))
     ids, counts = ids.flatten().to_numpy(), counts.flatten().to_numpy()
 
@@ -75,23 +83,34 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "quality") -> dict
     used = np.flatnonzero(present >= 2)
     weight = np.zeros(terms, np.float32)
     weight[used] = np.log((1 + n) / (1 + present[used])) + 1
-    # Rows by used terms; at most MAX_LABELLED x 8,192 values, the most frequent terms.
-    used = used[np.argsort(-present[used], kind="stable")[:8192]]
     place = np.full(terms, -1, np.int32)
     place[used] = np.arange(len(used))
-    table = np.zeros((n, len(used)), np.float32)
     own = place[ids] >= 0
-    table[row[own], place[ids[own]]] = counts[own] * weight[ids[own]]
-    table = _unit(table)
+    row, at, entries = row[own], place[ids[own]], counts[own] * weight[ids[own]]
+    entries /= np.sqrt(np.bincount(row, entries**2, n))[row]
+
+    def columns(start):
+        table = np.zeros((n, min(_TERMS, len(used) - start)), np.float32)
+        inside = (at >= start) & (at < start + _TERMS)
+        table[row[inside], at[inside] - start] = entries[inside]
+        return table
+
+    products = np.zeros((n, n))
+    for start in range(0, len(used), _TERMS):
+        table = columns(start)
+        products += table @ table.T
     # The left singular vectors of the smaller side give the directions.
-    values, vectors = np.linalg.eigh((table @ table.T).astype(np.float64)) if n else (np.zeros(0), np.zeros((0, 0)))
+    values, vectors = np.linalg.eigh(products) if n else (np.zeros(0), np.zeros((0, 0)))
     lead = np.flatnonzero(values > 1e-6)[-DIRECTIONS:]
-    directions = (table.T @ vectors[:, lead] / np.sqrt(values[lead])).astype(np.float32)
+    values, vectors = np.sqrt(values[lead]), vectors[:, lead]
+    directions = np.zeros((len(used), len(lead)), np.float32)
+    for start in range(0, len(used), _TERMS):
+        directions[start : start + _TERMS] = columns(start).T @ (vectors / values).astype(np.float32)
     return {
         "place": place,
         "weight": weight,
         "directions": directions,
-        "vectors": _unit(table @ directions),
+        "vectors": _unit((vectors * values).astype(np.float32)),
         "labels": rows["label"].to_numpy().astype(np.float32),
     }
 

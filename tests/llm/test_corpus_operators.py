@@ -159,6 +159,24 @@ def test_every_expression_can_be_evidence(spark):
     assert all((ratios[w.encode()] > 0) == (k < 30_000) for k, w in enumerate(words))
 
 
+def test_few_distinct_words_are_marked(prose):
+    marks = lambda text: (quality.term_counts(text.encode())[0] >= 1 << 16).sum()
+    assert marks("buy now " * 30) > marks("buy now or later today " * 12 + " ".join(prose(30, 1))) > 0
+    assert marks(" ".join(prose(2000, 2))) == marks("one two") == marks("") == 0
+
+
+def test_quality_of_a_rare_script_among_many_byte_pairs(spark):
+    letters = [chr(c) for c in range(33, 127)] + [chr(c) for c in range(0x400, 0x460)]
+    common = " ".join(a + b for a in letters for b in letters)
+    rare = "καλημέρα κόσμε και καλή τύχη"
+    rows = [(i, common, 0) for i in range(4)] + [(4, rare, 1), (5, rare, 1), (6, rare, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.fit(table, table)
+    pairs = quality.term_counts(rare.encode())[0]
+    assert (model["place"][pairs] >= 0).all()
+    assert {r.doc_id: r.score for r in quality.score(table, model).collect()}[6] > 0.9
+
+
 @pytest.mark.parametrize("module, label", [(quality, "quality"), (toxicity, "toxic")])
 def test_scores_with_few_or_no_labels(spark, odd_frame, module, label):
     schema = f"doc_id long, {label} int"
