@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soundtags.llm import jaccard, mixing, personal_data, quality, search, sentencepiece, sharding, substrings, toxicity, vectors
+from soundtags.llm import bpe, jaccard, mixing, personal_data, quality, runs, search, sentencepiece, sharding, spelling, substrings, toxicity, vectors
 
 DECISION = 0.3  # score from which a label is predicted
 LANGUAGE_WEIGHTS = {"en": 0.52, "fr": 0.16, "es": 0.16, "de": 0.16}  # shares of all words to train on
@@ -68,6 +68,21 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def byte_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """As :func:`token_digests`, for a byte-level BPE vocabulary."""
+    return bpe.digests(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def loop_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document loops, and what is left when every loop is read once."""
+    return runs.digests(_table(spark, folder, "documents"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The usual form of every word that occurs a few times in the corpus."""
+    return spelling.variants(spelling.word_counts(_table(spark, folder, "documents")))
+
+
 def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 50 words or more that
     an earlier document has."""

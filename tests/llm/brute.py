@@ -66,3 +66,25 @@ def without_passages(documents, length=50):
         kept = " ".join(x for x, g in zip(w, gone) if not g)
         out[i] = (len(w), sum(gone), hashlib.sha256(kept.encode()).hexdigest())
     return out
+
+
+def one_edit_apart(a, b):
+    """Whether one inserted, deleted or replaced letter turns a word into another."""
+    a, b = sorted((a, b), key=len)
+    at = next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+    return a != b and (a[at + 1 :] == b[at + 1 :] if len(a) == len(b) else a[at:] == b[at + 1 :])
+
+
+def spelling_variants(counts):
+    """word -> (form, root, n, near words, n of the form), comparing all pairs of
+    words whose lengths are near."""
+    near = {w: [v for v in counts if abs(len(v) - len(w)) < 2 and one_edit_apart(v, w)] for w in counts}
+    best = {w: min(near[w], key=lambda v: (-counts[v], v)) for w in counts if near[w]}
+    form = {w: v for w, v in best.items() if counts[v] >= 2 * counts[w]}
+    out = {}
+    for word in counts:
+        root = word
+        while root in form:
+            root = form[root]
+        out[word] = (form.get(word), root, counts[word], len(near[word]), counts.get(form.get(word)))
+    return out
