@@ -201,10 +201,11 @@ def _sides(left: str, right: str) -> list[Column]:
 
 
 def _may_link() -> Column:
-    """Length and positional filter: what two sets can share at most, given
-    their sizes and the places of one common shingle in their common order; and
-    what they can share in each of the wider ranges."""
-    shared = F.least("at_a", "at_b") + 1 + F.least(F.expr("n_a - at_a"), F.expr("n_b - at_b")) - 1
+    """Length and positional filter: what two sets can share at most if the
+    shingle they meet on is their first common one, as nothing before its place
+    in either set is then shared; and what they can share in each of the wider
+    ranges. Alike sets meet on their first common shingle too, so none is lost."""
+    shared = F.least(F.expr("n_a - at_a"), F.expr("n_b - at_b"))
     alike = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * PERCENT
     least = (F.col("n_a") + F.col("n_b")) * PERCENT
     ranges = F.aggregate(F.zip_with("wide_a", "wide_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)

@@ -9,6 +9,8 @@ the document belongs to, never below a least rate.
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -94,7 +96,8 @@ def fit_rates(documents: DataFrame, labelled: DataFrame, weights: dict[str, floa
     shrink. As most documents belong a little to every domain, some rates can
     still be below 1. No rate is below ``least``: with 1 the total grows until
     repeats alone meet the targets, and no document is given up. A domain
-    without text cannot reach its target; the others still do.
+    without text cannot reach its target; the others still do. Warns where
+    targets are missed.
     """
     domains = sorted(weights)
     likelihoods = fit_domains(documents, labelled, domains)
@@ -117,6 +120,9 @@ def fit_rates(documents: DataFrame, labelled: DataFrame, weights: dict[str, floa
             break
         moves = np.vstack([moves, scale @ gap])
         now = _totals(table, moves, least)
+    else:
+        off = np.abs(now["totals"] - target) / max(target.sum(), 1)
+        warnings.warn(f"rates miss the weights of {domains} by {off.round(4).tolist()} of all tokens", stacklevel=2)
     return likelihoods, moves, least
 
 
@@ -155,8 +161,8 @@ def mixed(documents: DataFrame, model: tuple[np.ndarray, np.ndarray, float]) ->
         return pd.Series(apply_rates(np.array(shares), moves, least))
 
     chance = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 20)) / (1 << 20)
-    copies = documents.withColumn("_copies", F.floor(rate("text") + chance).cast("int")).where("_copies > 0")
-    return copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(documents.columns)
+    copies = F.floor(rate("text") + chance).cast("int")
+    return documents.select(F.explode(F.array_repeat(F.struct("*"), copies)).alias("row")).select("row.*")
 
 
 def _shares(column: pa.Array, width: int) -> np.ndarray:

@@ -36,14 +36,14 @@ call <phone>(555) 555-0134</> or <phone>555 555 0199</> after six
 tel. <phone>555-555-0177</> ask for the desk
 phone: <phone>(555) 555-0101</>
 fax <phone>555.555.0162</> and post
-tel <phone>(714) 555-9345</> the office
+tel <phone>(555) 555-0188</> the office
 our number is <phone>555-555-0123</> all day
-the total of 4952935900253052 was sent to them
-code 4463724487863232 or 0077672059906506 and more
-5000677111630122
-numbers 2353820953013749 4550997810720808 in the list
-token = "3fdf5a35c7b8d733c0b5c7d364eda8ac88d929d1" and the rest
-key "ede43f42c939b6405768150e0411590525cf889e"
+the total of 7310046625518840 was sent to them
+code 6120938471550263 or 0041775230986614 and more
+8200461937750415
+numbers 3661207845190327 9074413360258116 in the list
+token = "5bdc7e19a4f2c608b1a7e3f590cd42fb66e813a7" and the rest
+key "bca71d60e825f9137406382c0957614938ad220f"
 in 1998 and 2004 there were 12 of them
 on page 3 of 10 see part 2.5
 the years 2010-2015 were dry and 30-40 of them left
@@ -180,10 +180,20 @@ def train(steps: int = 120, rate: float = 0.3, ridge: float = 0.02) -> dict:
     return {"index": index, "emit": emit, "move": move}
 
 
+def decoded(potentials: list[np.ndarray], move: np.ndarray) -> list[np.ndarray]:
+    """The likeliest labels of every sequence. Those of similar length are decoded
+    together, so a long one does not widen the tables of all."""
+    groups: dict[int, list[int]] = {}
+    for number, p in enumerate(potentials):
+        groups.setdefault(len(p).bit_length(), []).append(number)
+    found = {}
+    for numbers in groups.values():
+        found |= zip(numbers, viterbi([potentials[n] for n in numbers], move))
+    return [found[n] for n in range(len(potentials))]
+
+
 def viterbi(potentials: list[np.ndarray], move: np.ndarray) -> list[np.ndarray]:
     """The likeliest labels of many sequences at once."""
-    if not potentials:
-        return []
     lengths = np.array([len(p) for p in potentials])
     rows, longest, count = np.arange(len(potentials)), lengths.max(), move.shape[0]
     table = np.zeros((len(potentials), longest, count))
@@ -218,9 +228,9 @@ def sequences(text: str) -> list[list[tuple[int, int]]]:
         last = 0
         for word in _WORD.finditer(text, max(start, reach, 0)):
             words.append(word.span())
-            if _TRIGGER.search(word.group()[:200]):
+            if _TRIGGER.search(word.group()):
                 last = len(words)
-            if len(words) >= last + _NEAR and word.end() > trigger.end() or len(words) >= 200:
+            if len(words) >= last + _NEAR and word.end() > trigger.end():
                 break
         if words:
             reach = words[-1][1]
@@ -236,7 +246,7 @@ def field_spans(documents: list[str], model: dict) -> list[list[tuple[str, int,
     for number, text in enumerate(documents):
         for words in sequences(text):
             rows = []
-            for fs in features([text[a:min(b, a + 200)] for a, b in words]):
+            for fs in features([text[a:b] for a, b in words]):
                 row = known.get(fs)
                 if row is None:
                     ids = [index[f] for f in fs if f in index]
@@ -249,7 +259,7 @@ def field_spans(documents: list[str], model: dict) -> list[list[tuple[str, int,
             places.append(words)
             potentials.append(np.array(rows))
     found: list[list[tuple[str, int, int]]] = [[] for _ in documents]
-    for number, words, labels in zip(owners, places, viterbi(potentials, model["move"])):
+    for number, words, labels in zip(owners, places, decoded(potentials, model["move"])):
         i = 0
         while i < len(labels):
             kind = (labels[i] + 1) // 2

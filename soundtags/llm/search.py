@@ -38,10 +38,11 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
     Both tables hold vec_id and ``terms`` (see :func:`integer_vectors`). A row
     that repeats an id is a candidate of its own; of queries that share an id
-    one is taken. Any number of queries runs, in blocks of bounded size.
+    one is taken; rows without an id take no part. Any number of queries runs, in blocks of bounded size.
     """
     spark = vectors.sparkSession
-    queries = queries.dropDuplicates(["vec_id"])
+    vectors = vectors.where("vec_id is not null")
+    queries = queries.where("vec_id is not null").dropDuplicates(["vec_id"])
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
     path = fresh_path(spark, "llm")
     for block in range(blocks):

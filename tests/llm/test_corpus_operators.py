@@ -59,6 +59,11 @@ def test_search_with_few_rows(spark):
     assert search.top_k(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_search_passes_over_rows_without_an_id(spark):
+    table = spark.createDataFrame([(None, [9]), (100, [1]), (1, [2])], "vec_id long, terms array<long>")
+    assert [tuple(r) for r in search.top_k(table, table.where("vec_id = 100 or vec_id is null")).collect()] == [(100, 1, 1, 2)]
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     if "TOKENIZER_DIR" not in os.environ:
@@ -111,7 +116,7 @@ PERSONAL = "Please call (212) 555-0188 or mail bob [at] example [dot] com or eve
 
 
 def test_written_out_forms_are_found_and_clean_text_is_left(spark, odd_frame):
-    df = spark.createDataFrame([(1, PERSONAL), (2, None), (3, "In 1999 there were 12 of 4952935900253053 at page 3.")], "doc_id long, text string")
+    df = spark.createDataFrame([(1, PERSONAL), (2, None), (3, "In 1999 there were 12 of 7310046625518841 at page 3.")], "doc_id long, text string")
     rows = {r.doc_id: r for r in personal_data.tag(df).collect()}
     spans = [s.split(":") for s in rows[1].spans.split(",")]
     assert [PERSONAL[int(a) : int(b)] for _, a, b in spans] == ["bob [at] example [dot] com", "eve@example.com", "4111 1111 1111 1111", "(212) 555-0188"]
@@ -123,6 +128,14 @@ def test_written_out_forms_are_found_and_clean_text_is_left(spark, odd_frame):
     assert personal_data.tag(odd_frame).count() == odd_frame.count()
 
 
+@pytest.mark.parametrize("before", [0, 150, 197, 198, 199, 3_000])
+def test_a_number_is_found_whole_in_a_long_row_of_numbers(before):
+    text = " ".join(["17 of"] * (before // 2) + ["call (212) 555-0188 now"])  # made up
+    spans = personal_data.field_spans([text, "tel. 555-555-0177", ""], personal_data.train())
+    assert [text[a:b] for _, a, b in spans[0]] == ["(212) 555-0188"]
+    assert len(spans[1]) == 1 and not spans[2]
+
+
 @pytest.mark.parametrize("address", ["SAM (AT) EXAMPLE (DOT) COM", "Sam [At] Example [Dot] Com"])
 def test_written_out_addresses_in_upper_case(spark, address):
     df = spark.createDataFrame([(1, f"write to {address} for the plan")], "doc_id long, text string")  # made up
@@ -206,3 +219,18 @@ def test_mixing_odd_tables(spark, odd_frame):
         model = mixing.fit_rates(table, labelled, {"a": 0.5, "b": 0.5})
         assert mixing.rates(table, model).count() == table.count()
         assert mixing.mixed(table, model).columns == table.columns
+
+
+def test_mixing_keeps_columns_with_any_name(spark):
+    table = spark.createDataFrame([(1, "some words", 8, "x"), (2, "more words", 9, "y")], "doc_id long, text string, _copies int, row string")
+    labelled = spark.createDataFrame([(1, "a")], "doc_id long, domain string")
+    mixed = mixing.mixed(table, mixing.fit_rates(table, labelled, {"a": 1.0}, least=1.0))
+    assert {tuple(r) for r in mixed.collect()} == {tuple(r) for r in table.collect()}
+
+
+def test_missed_targets_are_reported(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_STEPS", 0)
+    table = spark.createDataFrame([(1, "aaaa bbbb"), (2, "xyxyxy zzz")], "doc_id long, text string")
+    labelled = spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, domain string")
+    with pytest.warns(UserWarning, match="miss"):
+        mixing.fit_rates(table, labelled, {"a": 0.9, "b": 0.1})

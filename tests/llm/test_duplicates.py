@@ -42,6 +42,18 @@ def test_near_duplicates_of_the_tables(spark, sf0001):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.near_duplicates(df).collect()} == text_components(rows)
 
 
+def test_texts_that_share_most_words_are_not_all_compared(spark, prose, monkeypatch):
+    """Texts of one passage and some words of their own are near the limit, but
+    not alike: few of the 44,850 pairs may be looked at."""
+    passage, compared = prose(100, 6), []
+    rows = [(k, " ".join(passage + [f"own{k}x{j}" for j in range(22)])) for k in range(300)]
+    verified = jaccard._verified
+    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    found = jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.doc_id == r.component_id for r in found)
+    assert sum(compared) < 1_500
+
+
 def test_one_of_each_keeps_columns_and_wordless_rows(spark, odd_frame, odd_documents):
     kept = jaccard.one_of_each(odd_frame)
     want = {i for i, (_, c) in text_components(odd_documents).items() if i == c}
