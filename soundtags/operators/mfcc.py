@@ -56,7 +56,7 @@ def read_pcm(data: bytes | None, duration: float | None = None) -> tuple[np.ndar
             if duration is not None:
                 n = min(n, int(duration * rate))
             raw = w.readframes(n)
-    except (wave.Error, EOFError, ValueError) as e:
+    except (wave.Error, EOFError, ValueError, RuntimeError) as e:  # the last for chunks longer than the file
         raise DecodeError(f"unreadable WAV header: {e}") from e
     if rate <= 0 or channels <= 0:
         raise DecodeError("invalid rate or channel count")

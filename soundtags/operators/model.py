@@ -40,6 +40,7 @@ class MultiLabelModel:
     ``arrays`` holds the same forests flattened for vectorised scoring once
     the model has been saved or loaded. A loaded model reads its MLlib
     forests only when something asks for them: scoring needs just the arrays.
+    ``thresholds`` gives the score from which each label is present, if tuned.
     """
 
     def __init__(
@@ -49,12 +50,14 @@ class MultiLabelModel:
         features: list[str],
         arrays: ForestArrays | None = None,
         path: str | None = None,
+        thresholds: list[float] | None = None,
     ):
         self._forests = forests
         self.labels = list(labels)
         self.features = list(features)
         self.arrays = arrays
         self.path = path
+        self.thresholds = thresholds
 
     def has_fitted_forests(self) -> bool:
         return self._forests is not None
@@ -203,9 +206,10 @@ def score_fitted(model: MultiLabelModel, df: DataFrame) -> DataFrame:
 
 
 def _spread(df: DataFrame) -> DataFrame:
-    """A micro-batch may hold a single file, so a stream is spread over the
-    cores before scoring. Batch inputs keep the partitions they have."""
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if df.isStreaming else df
+    """Rows dealt out evenly before scoring: a table or micro-batch may be one
+    file, and moving some numbers costs far less than walking all trees."""
+    spark = df.sparkSession
+    return df.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 # ---------------------------------------------------------------- single label

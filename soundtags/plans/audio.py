@@ -100,7 +100,7 @@ def train_from_audio(spark: SparkSession, folder: str, model_path: str | None =
         train = table.where(F.col("side") == dataset.TRAIN)
         test = table.where(F.col("side") == dataset.TEST)
         model = forest.train_multilabel(train, labels, feats, training.NUM_TREES, training.MAX_DEPTH, training.SEED)
-        path = model_path or shared_path(spark, "models", training._slot(folder, "from-audio"))
+        path = model_path or shared_path(spark, "models", training.slot(folder, "from-audio"))
         model_store.save_model(spark, model, path)
         counts = training.evaluate(model, test)
         n_train = train.count()

@@ -44,9 +44,9 @@ _MODELS: dict[tuple[str, str], str] = {}
 _LOADED: dict[tuple[str, str], object] = {}
 
 
-def _slot(folder: str, kind: str) -> str:
+def slot(folder: str, kind: str) -> str:
     digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
-    return f"{kind}-v2-{digest}"
+    return f"{kind}-v3-{digest}"
 
 
 # ------------------------------------------------------------- multi-label
@@ -89,7 +89,7 @@ def train_multilabel_model(
         train = table.where(F.col("side") == dataset.TRAIN)
         test = table.where(F.col("side") == dataset.TEST)
         model = forest.train_multilabel(train, labels, feats, num_trees, max_depth, seed)
-        path = model_path or shared_path(spark, "models", _slot(folder, "multilabel"))
+        path = model_path or shared_path(spark, "models", slot(folder, "multilabel"))
         model_store.save_model(spark, model, path)
         with _LOCK:
             _MODELS[(spark.sparkContext.applicationId, folder)] = path
@@ -114,7 +114,7 @@ def multilabel_model_path(spark: SparkSession, folder: str) -> str:
     with _LOCK:
         if key in _MODELS:
             return _MODELS[key]
-    path = shared_path(spark, "models", _slot(folder, "multilabel"))
+    path = shared_path(spark, "models", slot(folder, "multilabel"))
     try:
         model = model_store.load_model(spark, path)
         with _LOCK:
@@ -227,15 +227,15 @@ def score_and_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def save_load_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the trained model, load it back, and compare its scores with those
-    of the forests in memory over every feature row: (labels, n_features,
-    max_score_difference)."""
+    """Save the trained model, load it back, and compare the scores of both over
+    every feature row: (labels, n_features, max_score_difference). The original
+    keeps the trees it had before, so a copy that differs shows."""
     original = saved_multilabel_model(spark, folder)
     path = fresh_path(spark, "models", "copy")
     model_store.save_model(spark, original, path)
     restored = model_store.load_model(spark, path)
     feats = read_table(spark, folder, "clip_features")
-    scored = forest.score_fitted(original, feats).withColumnRenamed("scores", "a")
+    scored = forest.score(original, feats).withColumnRenamed("scores", "a")
     both = forest.score(restored, scored).withColumnRenamed("scores", "b")
     diff = both.agg(
         F.coalesce(
@@ -274,7 +274,7 @@ def single_label_model_path(spark: SparkSession, folder: str) -> str:
     with _LOCK:
         if key in _MODELS:
             return _MODELS[key]
-    path = shared_path(spark, "models", _slot(folder, "single"))
+    path = shared_path(spark, "models", slot(folder, "single"))
     try:
         model = model_store.load_single_label(spark, path)
     except FileNotFoundError:
@@ -294,7 +294,7 @@ def train_baseline_classifier(spark: SparkSession, folder: str) -> DataFrame:
     report by class is written beside the model, in ``report``."""
     rows, train, test, model = _baseline(spark, folder)
     try:
-        path = shared_path(spark, "models", _slot(folder, "single"))
+        path = shared_path(spark, "models", slot(folder, "single"))
         model_store.save_single_label(spark, model, path)
         with _LOCK:
             _MODELS[(spark.sparkContext.applicationId, "single:" + folder)] = path

@@ -162,3 +162,17 @@ def test_job_reports_errors_and_keeps_going(spark):
     assert out["/up/day=1/b.WAV"].audio_filename == "b.WAV"
     assert out["/up/day=1/c.wav"].mfcc is None and out["/up/day=1/c.wav"].error
     assert out["/up/day=1/d.wav"].error
+
+
+def test_damaged_chunk_lengths_give_rows_and_no_failure(spark):
+    """Made-up damage: chunks that claim more bytes than the file has."""
+    good = wav_bytes(0.2 * np.sin(np.arange(4000) / 5.0), 22050, extra_chunk=True)
+    at = good.index(b"LIST") + 4
+    damaged = [good[:at] + struct.pack("<I", n) + good[at + 4 :] for n in (2**31, 2**32 - 1, 100_000)]
+    damaged += [good[:16] + struct.pack("<I", 2**30) + good[20:], good[:40], good[:13]]
+    rows = [(f"/x/{k}.wav", content) for k, content in enumerate([good, *damaged])]
+    files = spark.createDataFrame(rows, "path string, content binary")
+    assert {r.path for r in audio.native_features(files).collect()} == {"/x/0.wav"}
+    quality = {r.path: r.decodable for r in audio.audio_quality(files).collect()}
+    assert quality == {path: path == "/x/0.wav" for path, _ in rows}
+    assert sum(r.error is None for r in audio.extract_features(files).collect()) == 1

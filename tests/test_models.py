@@ -138,7 +138,38 @@ def test_planning_scores_starts_no_job(spark, learnable, fitted):
 
 def test_damaged_model_is_not_reported_as_missing(spark):
     path = fresh_path(spark, "models")
-    spark.createDataFrame([("a_presence",)], "value string").write.text(f"{path}/labels")
+    version = model_store.new_version(path)
+    spark.createDataFrame([("a_presence",)], "value string").write.text(f"{version}/labels")
+    with pytest.raises(FileNotFoundError):
+        model_store.load_model(spark, path)  # not published yet
+    model_store.publish(spark, version)
     with pytest.raises(Exception) as error:
         model_store.load_model(spark, path)
     assert not isinstance(error.value, FileNotFoundError)
+
+
+def test_a_save_replaces_the_model_at_once(spark, fitted, monkeypatch):
+    path = fresh_path(spark, "models")
+    model_store.save_model(spark, fitted, path)
+    monkeypatch.setattr(fitted, "labels", ["a", "b", "c", "d"])
+    monkeypatch.setattr(fitted, "thresholds", [0.1, 0.25, 0.5, 0.95])
+    publish, seen = model_store.publish, []
+
+    def look_then_publish(session, version):  # everything but the last step is written
+        seen.append(model_store.load_model(session, path))
+        publish(session, version)
+
+    monkeypatch.setattr(model_store, "publish", look_then_publish)
+    model_store.save_model(spark, fitted, path)
+    now = model_store.load_model(spark, path)
+    assert (seen[0].labels, seen[0].thresholds) == (LABELS, None)
+    assert (now.labels, now.thresholds) == (["a", "b", "c", "d"], [0.1, 0.25, 0.5, 0.95])
+
+
+def test_a_changed_copy_shows(spark, learnable, fitted):
+    path = fresh_path(spark, "models")
+    model_store.save_model(spark, fitted, path)
+    copy = model_store.load_model(spark, path)
+    copy.arrays.positive[copy.arrays.children[::2] == np.arange(copy.arrays.n_nodes)] += 1e-9
+    rows = forest.score(copy, forest.score(fitted, learnable).withColumnRenamed("scores", "a"))
+    assert rows.where(F.exists(F.zip_with("a", "scores", lambda x, y: x != y), lambda d: d)).count() > 0

@@ -7,7 +7,7 @@ import importlib
 
 import pytest
 
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 
 MODULES = ("consensus", "features", "clean", "predictions", "audio", "live", "monitoring")
 
