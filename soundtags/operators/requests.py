@@ -58,10 +58,11 @@ def validate_requests(
     )
 
 
-def score_requests(model: forest.MultiLabelModel, requests: DataFrame) -> DataFrame:
+def score_requests(model: forest.MultiLabelModel, requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """(request_id, threshold, top_k, predicted, predicted_count, error):
     labels at or above each request's threshold, best first, cut to its
-    top-k, with 4-decimal confidences; the count is taken before the cut."""
+    top-k, with 4-decimal confidences; the count is taken before the cut.
+    Further columns named in ``keep`` follow."""
     n = len(model.features)
     checked = validate_requests(requests, n)
     ok = F.col("error").isNull()
@@ -75,4 +76,30 @@ def score_requests(model: forest.MultiLabelModel, requests: DataFrame) -> DataFr
         F.when(ok, predicted).alias("predicted"),
         F.when(ok, count).cast("int").alias("predicted_count"),
         "error",
+        *keep,
+    )
+
+
+_LINE = "request_id long, mfcc array<double>, threshold double, top_k int, _corrupt_record string"
+
+
+def answer_lines(model: forest.MultiLabelModel, lines: DataFrame, column: str = "value") -> DataFrame:
+    """(request_id, ok, response) for every line of text, a JSON object of
+    request_id, mfcc and optional threshold and top_k.
+
+    ``response`` is JSON: the scores as in :func:`score_requests`, or the error.
+    A line that is not such an object has no request_id, and its error says so.
+    """
+    parsed = F.from_json(F.col(column), _LINE)
+    requests = lines.select(parsed.alias("r")).select(
+        (F.col("r").isNull() | F.col("r._corrupt_record").isNotNull()).alias("broken"), "r.*"
+    )
+    fields = [F.when(~F.col("broken"), F.col(c)).alias(c) for c in ("request_id", "mfcc", "threshold", "top_k")]
+    scored = score_requests(model, requests.select("broken", *fields), keep=("broken",))
+    error = F.when(F.col("broken"), F.lit("the line is not a JSON request")).otherwise(F.col("error"))
+    answer = F.to_json(F.struct("threshold", "top_k", "predicted", "predicted_count"))
+    return scored.select(
+        "request_id",
+        error.isNull().alias("ok"),
+        F.when(error.isNull(), answer).otherwise(F.to_json(F.struct(error.alias("error")))).alias("response"),
     )

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from soundtags.operators import model as forest
 from soundtags.operators import requests
 from soundtags.plans import training
 from soundtags.session import fresh_path
 from soundtags.sources.tables import read_table
-from soundtags.streaming import jobs
+from soundtags.streaming import health, jobs
 
 
 def _stream_of(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,8 +71,36 @@ def score_upload_stream(spark: SparkSession, folder: str, out_dir: str | None =
     return spark.read.parquet(f"{base}/table")
 
 
+def live_sensor_health(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Deliveries, distinct and malformed requests and the longest delay of every
+    sensor and day, kept up to date over the request feed."""
+    base = out_dir or fresh_path(spark, "streams", "sensor_health")
+    days = health.sensor_days(_stream_of(spark, folder, "sensor_requests"))
+    health.publish_days(days, f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    return health.read_days(spark, f"{base}/table")
+
+
+def answer_request_lines(spark: SparkSession, model: forest.MultiLabelModel, lines_path: str, out_dir: str) -> DataFrame:
+    """Answer a folder of JSON lines as a stream. A further run with the same
+    ``out_dir`` answers only the files that are new; all answers are returned."""
+    lines = jobs.read_table_stream(spark, lines_path, "value string", kind="text")
+    jobs.append_to_table(requests.answer_lines(model, lines), f"{out_dir}/table", f"{out_dir}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{out_dir}/table")
+
+
 # ------------------------------------------------------------ reference SQL
 
+LIVE_SENSOR_HEALTH_SQL = """
+WITH r AS (
+  SELECT *, epoch_us(sent_at) AS sent, epoch_us(received_at) AS received,
+    mfcc IS NULL OR len(mfcc) <> 40 OR list_bool_or(list_transform(mfcc, lambda x: x IS NULL OR isnan(x))) AS bad
+  FROM sensor_requests
+)
+SELECT sensor_id, CAST(make_timestamp(sent) AS DATE) AS day, count(*) AS deliveries, count(DISTINCT request_id) AS requests,
+  count(DISTINCT request_id) FILTER (WHERE bad) AS malformed, max((received - sent) / 1e6) AS max_delay
+FROM r GROUP BY ALL
+"""
+
 VALIDATE_REQUESTS_SQL = """
 SELECT request_id, mfcc, coalesce(threshold, 0.2) AS threshold, CAST(coalesce(top_k, 5) AS INTEGER) AS top_k,
   CASE

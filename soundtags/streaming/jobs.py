@@ -34,8 +34,10 @@ def append_to_table(
     checkpoint: str,
     once: bool = True,
     name: str | None = None,
+    partition: str | None = None,
 ) -> StreamingQuery:
-    """Append a stream to a Parquet table with exactly-once file commits.
+    """Append a stream to a Parquet table with exactly-once file commits, in
+    folders by the column ``partition`` if one is named.
 
     ``once`` processes what is available now and stops; otherwise the query
     keeps running on a processing-time trigger.
@@ -43,6 +45,8 @@ def append_to_table(
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     if name:
         writer = writer.queryName(name)
+    if partition:
+        writer = writer.partitionBy(partition)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
     return writer.start(out_path)
 
