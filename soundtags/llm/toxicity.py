@@ -1,12 +1,16 @@
 """Toxicity by class-conditional Kneser-Ney models.
 
-Each class, toxic and ordinary, gives an expression (a lower-cased word) its own
-discounted probability plus a share from backoff counts that both classes have
-in common and that cover the whole corpus. The discount takes
-away what the shared counts explain, with its sampling error, so a rare or a
-merely common expression is equally likely under both classes. A text's value
-is the difference of the two log-likelihoods by word; a logistic curve fitted on
-labelled texts kept out of the counts turns it into a score.
+Each class, toxic and ordinary, has a model of the expressions (lower-cased
+words) that a text uses. Expressions that occur about equally often in both
+classes tell nothing and share one entry, ``OTHER``. A fixed discount, in
+proportion to the class's size, is taken off every count of a class. Exactly the
+discounted mass is dealt out by backoff counts that both classes have in common:
+in how many contexts, which are preceding words anywhere in the corpus, an
+expression occurs. So the probabilities of each class sum to 1, backoff favours
+neither class, and a rare expression is never impossible.
+A text's value is the difference of the two log-likelihoods by expression; a
+logistic curve fitted on labelled texts kept out of the counts turns it into a
+score.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +29,8 @@ from soundtags.llm.batches import map_batches, sample_by_hash, texts, written
 from soundtags.session import ship_code
 
 MAX_LABELLED = 20_000  # labelled texts used to fit
+DISCOUNT = 0.75  # taken off each count of the smaller class
+OTHER = b""  # stands for all expressions that tell nothing
 # ASCII bytes that are not letters separate words.
 _SPACES = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 
@@ -33,12 +40,16 @@ def expressions(text: bytes) -> list[bytes]:
     return text.decode("utf-8", "replace").lower().encode().translate(_SPACES).split()
 
 
-def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", deviation: float = 2.0) -> tuple[dict, float, float]:
+def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", deviation: float = 3.0) -> tuple[dict, float, float]:
     """Log-likelihood ratios by expression, and the score curve's slope and offset.
 
     ``labels`` holds doc_id and the 0/1 ``label``; rows with a null in either,
     or without a document, are passed over. At most ``MAX_LABELLED`` labelled
-    texts are used; the shared backoff counts come from every document.
+    texts are used, which also bounds the expressions of the model; the shared
+    backoff counts come from every document. An expression has an entry of its
+    own if its count in the toxic class lies more than ``deviation`` standard
+    errors from what its count in both classes lets expect. Without labels of
+    both classes no expression is evidence, and all texts score alike.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna()
     known = sample_by_hash(known, F.col("doc_id"), MAX_LABELLED)
@@ -46,27 +57,29 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", deviation
     # Equal texts fall on the same side: they never count and calibrate at once.
     known = known.withColumn("counted", F.xxhash64(F.coalesce("text", F.lit(""))) % 4 != 0)
 
-    split = _class_counts(known.where("counted"))
+    split = written(_class_counts(known.where("counted")))
     totals = split.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("ordinary", "toxic"))).first()
-    both = max(1, totals.ordinary + totals.toxic)
-    expected = (F.col("ordinary") + F.col("toxic")) * (totals.toxic / both)
-    gap = F.abs(F.col("toxic") - expected) / F.sqrt(expected + 1)
-
-    shared = written(_shared_counts(documents))
-    everything = shared.agg(F.sum("shared")).first()[0] or 0
     ratios = {}
-    for row in split.where(gap > deviation / 2).join(shared, "expression").collect():
-        back = row.shared / everything
-        p = []
-        for count, total in ((row.toxic, totals.toxic), (row.ordinary, totals.ordinary)):
-            explained = total * back
-            discount = explained + deviation * math.sqrt(explained + 1)
-            p.append(max(0.0, count - discount) / max(total, 1) + back)
-        if p[0] != p[1]:
-            ratios[bytes(row.expression)] = math.log(p[0] / p[1])
+    if totals.ordinary and totals.toxic:
+        expected = (F.col("ordinary") + F.col("toxic")) * (totals.toxic / (totals.ordinary + totals.toxic))
+        telling = split.where(F.abs(F.col("toxic") - expected) > deviation * F.sqrt(expected + 1)).collect()
+        contexts = _contexts(documents, {bytes(r.expression) for r in telling})
+        rate = DISCOUNT / min(totals)
+        toxic, ordinary = (
+            likelihoods({bytes(r.expression): r[c] for r in telling}, totals[c], contexts, rate * totals[c]) for c in ("toxic", "ordinary")
+        )
+        ratios = {w: math.log(toxic[w] / ordinary[w]) for w in contexts if toxic[w] and ordinary[w]}
     return ratios, *_curve(known.where("not counted"), ratios)
 
 
+def likelihoods(counts: dict[bytes, int], total: int, contexts: dict[bytes, int], discount: float = DISCOUNT) -> dict[bytes, float]:
+    """One class's probability of each expression in ``contexts``, which holds
+    the shared backoff counts. What ``counts`` leaves of ``total`` is ``OTHER``."""
+    counts = {**counts, OTHER: total - sum(counts.values())}
+    backoff = sum(min(n, discount) for n in counts.values()) / total / max(1, sum(contexts.values()))
+    return {w: max(0.0, counts.get(w, 0) - discount) / total + backoff * n for w, n in contexts.items()}
+
+
 def score(documents: DataFrame, model: tuple[dict, float, float]) -> DataFrame:
     """doc_id and score (0 to 1) of every document; a null or empty text has
     no evidence and gets the score of a text with equal likelihoods."""
@@ -90,9 +103,11 @@ def without_toxic(documents: DataFrame, model: tuple[dict, float, float], thresh
 
 
 def evidence(text: bytes, ratios: dict) -> float:
-    """Difference of the two log-likelihoods of a text, by word."""
-    words = expressions(text)
-    return sum(ratios[w] for w in words if w in ratios) / max(1, len(words))
+    """Difference of the two log-likelihoods of a text's distinct expressions,
+    divided by their number."""
+    words = set(expressions(text))
+    telling = [ratios[w] for w in words if w in ratios]
+    return (math.fsum(telling) + (len(words) - len(telling)) * ratios.get(OTHER, 0.0)) / max(1, len(words))
 
 
 def _class_counts(known: DataFrame) -> DataFrame:
@@ -112,24 +127,38 @@ def _class_counts(known: DataFrame) -> DataFrame:
     return parts.groupBy("expression").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
 
 
-def _shared_counts(documents: DataFrame) -> DataFrame:
-    """In how many documents of the corpus each expression occurs (``shared``)."""
+def _contexts(documents: DataFrame, telling: set[bytes]) -> dict[bytes, int]:
+    """After how many different words of the corpus each telling expression
+    occurs, and any other (``OTHER``). A text's start counts as a word."""
+    shared = documents.sparkSession.sparkContext.broadcast(telling)
 
     def make():
-        def count(batch):
-            found = Counter()
+        def pairs(batch):
+            after: dict[bytes, set[bytes]] = {OTHER: set()}
             for text in texts(batch["text"]):
-                found.update(set(expressions(text)))
-            return [pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())]
+                words = expressions(text)
+                before = [b"", *words[:-1]]
+                if shared.value.isdisjoint(words):
+                    after[OTHER].update(before[: len(words)])
+                else:
+                    for context, word in zip(before, words):
+                        after.setdefault(word if word in shared.value else OTHER, set()).add(context)
+            owner = [w for w, found in after.items() for _ in found]
+            return [pa.array(owner, pa.binary()), pa.array([_signed(c) for found in after.values() for c in found], pa.int64())]
+
+        return pairs
+
+    found = map_batches(documents.select("text"), make, "expression binary, context long").distinct()
+    counts = {bytes(r.expression): r["n"] for r in found.groupBy("expression").agg(F.count("*").alias("n")).collect()}
+    return {w: counts.get(w, 0) for w in (OTHER, *telling)}
 
-        return count
 
-    parts = map_batches(documents.select("text"), make, "expression binary, shared long")
-    return parts.groupBy("expression").agg(F.sum("shared").alias("shared"))
+def _signed(word: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(word) - (1 << 63)
 
 
 def _values(documents: DataFrame, ratios: dict) -> DataFrame:
-    """Adds ``value``: the difference of the log-likelihoods by word."""
+    """Adds ``value``: the evidence of each text."""
     shared = documents.sparkSession.sparkContext.broadcast(ratios)
     keep = [c for c in documents.columns if c != "text"]
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema if f.name != "text")

@@ -172,6 +172,18 @@ def test_every_expression_can_be_evidence(spark):
     assert all((ratios[w.encode()] > 0) == (k < 30_000) for k, w in enumerate(words))
 
 
+def test_class_probabilities_sum_to_one(spark):
+    contexts = {toxicity.OTHER: 900, b"rare": 3, b"seen": 40, b"unseen": 7}
+    for counts, total in (({b"rare": 1, b"seen": 12}, 500), ({b"seen": 5}, 5), ({}, 80)):
+        found = toxicity.likelihoods(counts, total, contexts)
+        assert found.keys() == contexts.keys() and all(p > 0 for p in found.values())
+        assert abs(sum(found.values()) - 1) < 1e-12
+    texts = [("one two one three",), ("two one. TWO one",), (None,), ("",), ("three",)]
+    table = spark.createDataFrame(texts, "text string").repartition(3)
+    # "one" follows a start and two; the others follow a start and one.
+    assert toxicity._contexts(table, {b"one", b"absent"}) == {toxicity.OTHER: 2, b"one": 2, b"absent": 0}
+
+
 def test_few_distinct_words_are_marked(prose):
     marks = lambda text: (quality.term_counts(text.encode())[0] >= 1 << 16).sum()
     assert marks("buy now " * 30) > marks("buy now or later today " * 12 + " ".join(prose(30, 1))) > 0
