@@ -1,16 +1,20 @@
 """Near-duplicate vectors through a pivot-permutation index.
 
 Reference points (pivots) are drawn from the data so that they lie apart; which
-of several near copies is nearest would be chance. A vector is described by its
-nearest pivots, and listed under as many of them as alike vectors need to meet.
-Vectors of one list are candidates for each other when they share enough pivots;
-candidates are verified by their exact cosine. Long lists are cut into blocks,
-and pairs of blocks are compared as one task each, so no task grows with a list.
-A task returns sums and roots for its vectors, not pairs.
+of several near copies is nearest would be chance. Directions are taken from the
+middle of the data, so vectors that all lean one way still differ. A vector is
+described by its nearest pivots in order, and listed under the pairs of them that
+stand high in that order. Vectors that share such a pair are candidates, and are
+verified by their exact cosine. The number of pivots follows the number of
+vectors, so lists keep their length as a table grows. Lists that are long all the
+same are cut into blocks, and pairs of blocks are compared as one task each. A
+task returns sums and roots for its vectors, not pairs.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,11 +24,11 @@ from soundtags.llm.batches import sample_by_hash, written
 from soundtags.llm.components import components
 from soundtags.session import ship_code
 
-PIVOTS = 48  # reference points; at most 63, as a set of them is a long
-DRAWN = 2_000  # vectors that pivots are chosen from
+PIVOTS = (16, 4_096)  # fewest and most reference points
+LIST = 220  # vectors of a list, on average
 APART = 0.7  # cosine that two pivots stay below
 NEAREST = 6  # pivots that describe a vector
-SHARED = 3  # pivots that candidates have in common
+PLACES = [(i, j) for i, j in combinations(range(NEAREST), 2) if i + j < NEAREST]  # pairs that make lists
 BLOCK = 1_500  # vectors of a list compared at a time
 
 
@@ -80,46 +84,69 @@ def near_duplicates(table: DataFrame, least: float = 0.98, vector: str = "embedd
     )
 
 
-def nearest_pivots(units: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """Positions of the nearest pivots of each vector, nearest first."""
-    return np.argsort(-(units @ pivots.T), axis=1, kind="stable")[:, :NEAREST]
+def pivots_for(points: int) -> int:
+    """How many pivots keep lists near their length: each point is in one list
+    for each pair of places, and lists are as many as pairs of pivots."""
+    return int(np.clip(np.sqrt(2 * len(PLACES) * points / LIST), *PIVOTS))
 
 
-def spread_pivots(units: np.ndarray) -> np.ndarray:
-    """The first ``PIVOTS`` vectors that are not alike to one taken before."""
+def spread_pivots(units: np.ndarray, most: int) -> np.ndarray:
+    """The first ``most`` directions that are not alike to one taken before."""
     taken: list[int] = []
     free = np.ones(len(units), bool)
-    while free.any() and len(taken) < PIVOTS:
+    while free.any() and len(taken) < most:
         taken.append(int(free.argmax()))
         free &= units @ units[taken[-1]] < APART
         free[taken[-1]] = False
     return units[taken]
 
 
+def directions(units: np.ndarray, middle: np.ndarray) -> np.ndarray:
+    """Directions of vectors as seen from ``middle``."""
+    moved = units - middle
+    return moved / np.maximum(np.linalg.norm(moved, axis=1, keepdims=True), 1e-12)
+
+
+def lists(seen: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """The lists that each direction belongs to, in ascending order. With no more
+    pivots than describe a vector, all are in one list."""
+    if len(pivots) <= NEAREST:
+        return np.zeros((len(seen), 1), np.int64)
+    near = -(seen @ pivots.T)
+    top = np.argpartition(near, NEAREST, axis=1)[:, :NEAREST]
+    order = np.take_along_axis(top, np.argsort(np.take_along_axis(near, top, 1), axis=1, kind="stable"), 1).astype(np.int64)
+    first, second = (order[:, list(places)] for places in zip(*PLACES))
+    return np.sort(np.minimum(first, second) * len(pivots) + np.maximum(first, second), axis=1)
+
+
 def _listed(points: DataFrame) -> DataFrame:
-    """Each point under its nearest pivots (``pivot``), with the set of them as
-    bits (``near``) and the blocks of the list that it is compared in. Of two
-    sets that share ``SHARED`` pivots, the first shared one has at least
-    ``SHARED - 1`` after it in both, so the last ones need no list."""
-    sample = sample_by_hash(points.select("point", "unit"), F.col("point"), DRAWN).collect()
+    """Each point in its lists (``list``; ``lists`` holds all of them), with the
+    blocks of the list that it is compared in."""
+    most = pivots_for(points.count())
+    # Some more are drawn than needed, as near copies give one pivot together.
+    sample = sample_by_hash(points.select("point", "unit"), F.col("point"), 4 * most).collect()
     width = max((len(r.unit) for r in sample), default=0)
     units = [r.unit for r in sample if len(r.unit) == width]
-    pivots = spread_pivots(np.array(units, float).reshape(len(units), width))
+    units = np.array(units, float).reshape(len(units), width)
+    middle = units.mean(0) if len(units) else np.zeros(width)
+    shared = points.sparkSession.sparkContext.broadcast((middle, spread_pivots(directions(units, middle), most)))
     ship_code()
 
-    @F.pandas_udf("array<int>")
-    def nearest(units: pd.Series) -> pd.Series:
+    @F.pandas_udf("array<long>")
+    def listing(units: pd.Series) -> pd.Series:
+        middle, pivots = shared.value
         padded = np.zeros((len(units), max(width, units.map(len).max())))
         for row, unit in zip(padded, units):
             row[: len(unit)] = unit
-        return pd.Series(list(nearest_pivots(padded[:, :width], pivots).astype(np.int32)))
-
-    bits = F.aggregate("order", F.lit(0).cast("long"), lambda s, p: s.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), p)))
-    listed = points.withColumn("order", nearest("unit")).withColumn("near", bits).withColumn("size", F.size("unit"))
-    listed = written(listed.withColumn("pivot", F.explode(F.slice(F.sort_array("order"), 1, NEAREST - SHARED + 1))).drop("order"))
-    key = ["label", "size", "pivot"]
-    blocks = written(listed.groupBy(key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")))
-    listed = listed.join(blocks, key).withColumn("own", F.pmod(F.xxhash64("point", "pivot"), F.col("blocks")).cast("int"))
+        return pd.Series(list(lists(directions(padded[:, :width], middle), pivots)))
+
+    key = ["label", "size", "list"]
+    listed = written(points.withColumn("lists", listing("unit")).withColumn("size", F.size("unit")))
+    listed = listed.withColumn("list", F.explode("lists"))
+    blocks = F.ceil(F.count("*") / BLOCK).cast("int")
+    long = written(listed.groupBy(key).agg(blocks.alias("blocks")).where("blocks > 1"))  # few: the others need no cut
+    listed = listed.join(long, key, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    listed = listed.withColumn("own", F.pmod(F.xxhash64("point", "list"), F.col("blocks")).cast("int"))
     return listed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
 
 
@@ -130,25 +157,34 @@ def _compare(listed: DataFrame, least: float) -> DataFrame:
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         own, other = group["own"].to_numpy(), group["other"].to_numpy()
-        units, near = np.stack(group["unit"]), group["near"].to_numpy()
-        shared = near[:, None] & near
-        pivot = np.int64(1) << np.int64(group["pivot"].iloc[0])
-        linked = (units @ units.T >= least) & (np.bitwise_count(shared) >= min(SHARED, np.bitwise_count(near).min()))
-        # A pair counts once: under the first pivot that both share, and, of two
-        # blocks, only between them.
-        linked &= (shared & -shared) == pivot
-        if (own != other).any():
+        units = np.stack(group["unit"])
+        linked = units @ units.T >= least
+        if (own != other).any():  # of two blocks, only pairs between them
             linked &= own[:, None] != own
         np.fill_diagonal(linked, False)
         used = np.flatnonzero(linked.any(1))
         linked, point = linked[np.ix_(used, used)], group["point"].to_numpy()[used]
+        if len(used):
+            linked &= ~_met_before(np.stack(group["lists"].to_numpy()[used]), group["list"].iloc[0])
         root = point.copy()
         while len(used):
             lower = np.minimum(root, np.where(linked, root, np.iinfo(np.int64).max).min(1))
             if (lower == root).all():
                 break
             root = lower
-        return pd.DataFrame({"point": point, "links": linked @ group["weight"].to_numpy()[used], "root": root})
+        found = pd.DataFrame({"point": point, "links": linked @ group["weight"].to_numpy()[used], "root": root})
+        return found[found["links"] > 0]
 
     pair = [F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
-    return listed.groupBy("label", "size", "pivot", *pair).applyInPandas(compare, "point long, links long, root long")
+    return listed.groupBy("label", "size", "list", *pair).applyInPandas(compare, "point long, links long, root long")
+
+
+def _met_before(lists: np.ndarray, current: int) -> np.ndarray:
+    """Which pairs of rows share a list before the current one, where they were
+    counted."""
+    met = np.zeros((len(lists),) * 2, bool)
+    values, counts = np.unique(lists[lists < current], return_counts=True)
+    for value in values[counts > 1]:
+        rows = np.flatnonzero((lists == value).any(1))
+        met[np.ix_(rows, rows)] = True
+    return met
