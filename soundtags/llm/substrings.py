@@ -1,11 +1,13 @@
 """Removal of long passages that repeat across documents, by level-wise doubling.
 
-Windows of half the length come first: of every full window, the half window
-with the smallest hash stands for it. Only where such a half window occurs in
-more than one document are windows extended to the full length and compared.
-Full windows in a row that share their half window form a stretch; equal
-stretches are compared as one, and window by window only where stretches with
-the same half window differ, which is at the edges of passages.
+Short windows come first, and each level about doubles their length: 7, 13 and
+25 words for full windows of 50. At a level, the short window with the smallest
+hash stands for each full window. Where it occurs in one document alone, the full
+window cannot repeat and drops out; only the survivors are extended to the next
+level, until none are left or the full length is reached. Full windows in a row
+that share their short window form a stretch; equal stretches are compared as
+one, and window by window only where stretches with the same short window
+differ, which is at the edges of passages.
 """
 
 from __future__ import annotations
@@ -19,55 +21,93 @@ from pyspark.sql import functions as F
 
 from soundtags.llm.batches import map_batches, mix, texts, windows, word_hashes, written
 
+SHORTEST = 7  # words of the first windows, or a little more
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def stretches(hashes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Half-window hash, content hash, first window and number of windows of
-    every stretch of a text, given its word hashes."""
+def levels(length: int) -> list[int]:
+    """Lengths of the short windows, each about twice the one before."""
+    found = [-(-length // 2)]
+    while found[0] >= 2 * SHORTEST - 1:
+        found.insert(0, -(-found[0] // 2))
+    return found
+
+
+def stretches(hashes: np.ndarray, length: int, short: int, spans: list[dict] | None = None) -> tuple[np.ndarray, ...]:
+    """Short-window hash, content hash, first window and number of windows of
+    every stretch of a text, given its word hashes. ``spans`` (start, n) are the
+    full windows still in question; by default all are."""
     full = windows(hashes, length)
-    if not len(full):
+    at = np.arange(len(full)) if spans is None else _places(spans, len(full))
+    if not len(at):
         return (np.empty(0, np.int64),) * 4
-    half = windows(hashes, -(-length // 2))
-    reach = len(half) - len(full) + 1  # half windows in a full one
+    part = windows(hashes, short)
+    reach = len(part) - len(full) + 1  # short windows in a full one
     size = 1
     while size * 2 <= reach:
-        half = np.minimum(half[:-size], half[size:])
+        part = np.minimum(part[:-size], part[size:])
         size *= 2
-    anchor = np.minimum(half[: len(full)], half[reach - size : reach - size + len(full)])
-    start = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
-    count = np.diff(np.append(start, len(full)))
-    place = (np.arange(len(full)) - np.repeat(start, count)).astype(np.uint64)
-    content = np.add.reduceat(mix(full + place * _STEP), start)
-    return anchor[start].view(np.int64), content.view(np.int64), start, count
-
-
-def repeated_passages(documents: DataFrame, length: int = 50) -> DataFrame:
-    """doc_id and ``spans``: the words (from, to) that lie in a window of
-    ``length`` words which also starts in a document with a smaller doc_id.
-
-    Documents without such a window are left out. Rows that share a doc_id are
-    one document here: they do not remove each other's words.
-    """
-    documents = documents.select("doc_id", "text")
+    anchor = np.minimum(part[: len(full)], part[reach - size : reach - size + len(full)])[at]
+    start = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (np.diff(at) > 1)))
+    count = np.diff(np.append(start, len(at)))
+    place = (np.arange(len(at)) - np.repeat(start, count)).astype(np.uint64)
+    content = np.add.reduceat(mix(full[at] + place * _STEP), start)
+    return anchor[start].view(np.int64), content.view(np.int64), at[start], count
+
+
+def _places(spans: list[dict], windows: int) -> np.ndarray:
+    """The windows that ``spans`` cover. Rows that share a doc_id may be shorter
+    than what was found in another."""
+    covered = np.zeros(windows, bool)
+    for span in spans:
+        covered[span["start"] : span["start"] + span["n"]] = True
+    return np.flatnonzero(covered)
+
+
+def _survivors(documents: DataFrame, length: int, short: int) -> DataFrame:
+    """The stretches of ``documents`` whose short window occurs in more than one
+    document, with the smallest doc_id of it (``first``) and whether stretches
+    with that short window differ."""
     kind = dict(documents.dtypes)["doc_id"]
 
-    def make_stretches():
+    def make():
         def work(batch):
-            rows = [stretches(word_hashes(t), length) for t in texts(batch["text"])]
+            spans = batch["spans"].to_pylist() if "spans" in batch else [None] * len(batch["text"])
+            rows = [stretches(word_hashes(t), length, short, s) for t, s in zip(texts(batch["text"]), spans)]
             owner = np.repeat(np.arange(len(rows)), [len(r[0]) for r in rows])
             return [batch["doc_id"].take(pa.array(owner)), *(pa.array(np.concatenate(c), pa.int64()) for c in zip(*rows))]
 
         return work
 
-    schema = f"doc_id {kind}, anchor long, content long, start long, n long"
-    found = written(map_batches(documents, make_stretches, schema))
+    found = written(map_batches(documents, make, f"doc_id {kind}, anchor long, content long, start long, n long"))
     anchors = written(
         found.groupBy("anchor")
         .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), (F.min("content") != F.max("content")).alias("differ"))
         .where("first < last").drop("last")
     )
-    alive = written(found.join(anchors, "anchor"))
+    return written(found.join(anchors, "anchor"))
+
+
+def _spans(found: DataFrame) -> DataFrame:
+    """The stretches of each document as one list; a document's length bounds it."""
+    return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
+
+
+def repeated_passages(documents: DataFrame, length: int = 50) -> DataFrame:
+    """doc_id and ``spans``: the words (from, to) that lie in a window of
+    ``length`` words which also starts in a document with a smaller doc_id.
+
+    Documents without such a window are left out. Rows that share a doc_id are
+    one document here: they do not remove each other's words. Rows without a
+    doc_id neither lose words nor cause others to.
+    """
+    documents = documents.select("doc_id", "text")
+    kind = dict(documents.dtypes)["doc_id"]
+    alive = None
+    for short in levels(length):
+        alive = _survivors(documents if alive is None else documents.join(_spans(alive), "doc_id"), length, short)
+        if alive.isEmpty():
+            break
 
     # Stretches of one content: every document but the first repeats all of it.
     whole = alive.where("not differ and doc_id > first")
@@ -77,17 +117,15 @@ def repeated_passages(documents: DataFrame, length: int = 50) -> DataFrame:
     whole = whole.select("doc_id", "start", "n").union(mixed.where("doc_id > first").select("doc_id", "start", "n"))
 
     # The first document of each content is compared with other contents.
-    asked = mixed.where("doc_id = first").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("asked"))
+    asked = _spans(mixed.where("doc_id = first"))
 
     def make_windows():
         def work(batch):
             owner, start, value = [], [], []
-            asked = batch["asked"].to_pylist()
+            spans = batch["spans"].to_pylist()
             for row, text in enumerate(texts(batch["text"])):
                 full = windows(word_hashes(text), length).view(np.int64)
-                # Rows that share a doc_id may be shorter than what was asked.
-                at = np.unique(np.concatenate([np.arange(s["start"], s["start"] + s["n"]) for s in asked[row]]))
-                at = at[at < len(full)]
+                at = _places(spans[row], len(full))
                 owner.append(np.full(len(at), row))
                 start.append(at)
                 value.append(full[at])

@@ -75,6 +75,26 @@ def test_passages_equal_all_windows(spark, odd_frame, odd_documents, length):
     assert found == without_passages(odd_documents, length)
 
 
+def test_only_surviving_windows_are_extended(spark, prose, monkeypatch):
+    assert substrings.levels(50) == [7, 13, 25] and substrings.levels(7) == [4] and substrings.levels(1) == [1]
+    shared = prose(90, 31)
+    # Of 45 words in common some short windows survive, but no full one.
+    rows = [(k, " ".join(prose(300, 300 + k) + shared[: (45, 70)[k < 2]] + prose(300, 400 + k))) for k in range(12)]
+    rows += [(100 + k, " ".join(prose(500, 500 + k))) for k in range(20)]
+    asked, survivors = [], substrings._survivors
+
+    def seen(documents, length, short):
+        found = survivors(documents, length, short)
+        asked.append((short, documents.count(), found.agg({"n": "sum"}).first()[0]))
+        return found
+
+    monkeypatch.setattr(substrings, "_survivors", seen)
+    found = {r.doc_id: r.spans for r in substrings.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found.keys() == {1} and min(s["from"] for s in found[1]) == 300 and max(s["to"] for s in found[1]) == 370
+    assert [a[:2] for a in asked] == [(7, 32), (13, 12), (25, 12)]  # the twenty others drop out at once
+    assert asked[0][2] > asked[1][2] > asked[2][2]
+
+
 def test_passages_of_the_tables(spark, sf001):
     df, rows = _documents(spark, sf001)
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in substrings.digests(df).collect()} == without_passages(rows)
@@ -128,5 +148,25 @@ def test_near_copies_of_one_vector_in_a_third_of_the_rows(spark):
     assert sum(found.values()) >= 0.9 * links.sum() > 100_000
 
 
+@pytest.mark.parametrize("lean", [0.0, 1.8])
+def test_lists_keep_their_length_and_find_near_copies(lean):
+    """Also where all vectors lean one way: at 1.8 their mean cosine is 0.76."""
+    rng = np.random.default_rng(11)
+    scaled = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    lengths = []
+    for n in (10_000, 160_000):
+        units = scaled(rng.normal(size=(n, 64)) / 8 + lean * np.eye(64)[0])
+        copies = scaled(units[:2_000] + rng.normal(size=(2_000, 64)) * 0.024)
+        close = (units[:2_000] * copies).sum(1) >= 0.98
+        middle, most = units[-4_000:].mean(0), vectors.pivots_for(n)
+        pivots = vectors.spread_pivots(vectors.directions(units[-4 * most :], middle), most)
+        found = [vectors.lists(vectors.directions(part, middle), pivots) for part in (units, copies)]
+        met = (found[0][:2_000, :, None] == found[1][:, None, :]).any((1, 2))
+        assert close.sum() > 500 and met[close].mean() >= 0.95
+        counts = np.unique(found[0], return_counts=True)[1]
+        lengths.append((counts.astype(float) ** 2).sum() / n)  # vectors met by one vector
+    assert lengths[1] < 1.6 * lengths[0]
+
+
 def test_no_vectors(spark):
     assert vectors.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0
