@@ -61,13 +61,15 @@ def shard_documents(documents: DataFrame, shards: int, tolerance: float = 0.0) -
         part = np.searchsorted(cuts, keys.to_numpy(), "right")
         return pd.DataFrame({"part": part.astype(np.int32), "before": before[part]})
 
-    order = Window.partitionBy("_place.part").orderBy("_key", "doc_id")
+    order = Window.partitionBy("place.part").orderBy("key", "row.doc_id")
     return (
-        documents.withColumn("_key", key)
-        .withColumn("_place", place("_key"))
-        .withColumn("slot", F.row_number().over(order) - 1 + F.col("_place.before"))
-        .withColumn("shard", F.floor(F.col("_place.part") / pieces).cast("int"))
-        .drop("_key", "_place")
+        documents.select(F.struct("*").alias("row"), key.alias("key"))  # so that columns may have any name
+        .withColumn("place", place("key"))
+        .select(
+            "row.*",
+            (F.row_number().over(order) - 1 + F.col("place.before")).alias("slot"),
+            F.floor(F.col("place.part") / pieces).cast("int").alias("shard"),
+        )
     )
 
 

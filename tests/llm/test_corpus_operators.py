@@ -233,6 +233,13 @@ def test_mixing_odd_tables(spark, odd_frame):
         assert mixing.mixed(table, model).columns == table.columns
 
 
+def test_shards_keep_columns_with_any_name(spark):
+    table = spark.createDataFrame([(1, "some words", 8, "x", 5), (2, None, 9, "y", 6)], "doc_id long, text string, _key int, row string, place int")
+    shards = sharding.shard_documents(table, 2)
+    assert shards.columns == [*table.columns, "slot", "shard"]
+    assert {tuple(r) for r in shards.drop("slot", "shard").collect()} == {tuple(r) for r in table.collect()}
+
+
 def test_mixing_keeps_columns_with_any_name(spark):
     table = spark.createDataFrame([(1, "some words", 8, "x"), (2, "more words", 9, "y")], "doc_id long, text string, _copies int, row string")
     labelled = spark.createDataFrame([(1, "a")], "doc_id long, domain string")
