@@ -19,7 +19,9 @@ with Slaney's mel filter bank):
 from __future__ import annotations
 
 import io
+import math
 import wave
+
 import numpy as np
 
 TARGET_RATE = 22050
@@ -29,6 +31,8 @@ HOP = 512
 N_MELS = 128
 TOP_DB = 80.0
 AMIN = 1e-10
+PASS_BAND = 0.913  # share of the lower band that resampling leaves untouched
+STOP_DB = 125.0  # how far it takes down what lies beyond the band
 
 
 class DecodeError(ValueError):
@@ -88,21 +92,38 @@ def decode_wav(data: bytes | None, duration: float | None = None) -> tuple[np.nd
     return samples.mean(axis=1), rate
 
 
+def lowpass(cut: float) -> np.ndarray:
+    """A Kaiser-windowed sinc around its middle tap. Frequencies pass up to
+    ``PASS_BAND`` of ``cut``, a share of the band, and end at ``cut``."""
+    half = int(np.ceil((STOP_DB - 7.95) / (4.57 * np.pi * cut * (1.0 - PASS_BAND))))
+    middle = cut * (1.0 + PASS_BAND) / 2.0
+    taps = middle * np.sinc(middle * np.arange(-half, half + 1)) * np.kaiser(2 * half + 1, 0.1102 * (STOP_DB - 8.7))
+    return taps / taps.sum()
+
+
 def resample(y: np.ndarray, rate_in: int, rate_out: int) -> np.ndarray:
-    """Band-limited resampling by zero-padding or truncating the spectrum.
+    """Band-limited resampling by a windowed sinc, applied in the spectrum.
 
-    The output has ``ceil(len(y) * rate_out / rate_in)`` samples.
+    The output has ``ceil(len(y) * rate_out / rate_in)`` samples; sample k lies
+    at exactly ``k / rate_out`` seconds.
     """
     if rate_in == rate_out or len(y) == 0:
         return y
-    n_in = len(y)
-    n_out = int(np.ceil(n_in * rate_out / rate_in))
-    spec = np.fft.rfft(y)
-    bins_out = n_out // 2 + 1
-    out = np.zeros(bins_out, dtype=complex)
-    keep = min(len(spec), bins_out)
+    common = math.gcd(rate_in, rate_out)
+    up, down = rate_out // common, rate_in // common
+    taps = lowpass(min(1.0, rate_out / rate_in))
+    half = len(taps) // 2
+    # Zeros behind the clip keep its end from reaching its start; whole blocks
+    # of ``down`` samples become whole blocks of ``up``.
+    blocks = -(-(len(y) + len(taps)) // down)
+    n_in, n_out = blocks * down, blocks * up
+    centred = np.zeros(n_in)
+    centred[: half + 1], centred[-half:] = taps[half:], taps[:half]
+    spec = np.fft.rfft(y, n_in) * np.fft.rfft(centred)
+    out = np.zeros(n_out // 2 + 1, dtype=complex)
+    keep = min(len(spec), len(out))
     out[:keep] = spec[:keep]
-    return np.fft.irfft(out, n_out) * (n_out / n_in)
+    return np.fft.irfft(out, n_out)[: -(-len(y) * up // down)] * (n_out / n_in)
 
 
 def _hz_to_mel(f: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 
 from soundtags.operators import audio
-from soundtags.operators.mfcc import DecodeError, clip_mfcc, decode_wav, mean_mfcc, resample
+from soundtags.operators.mfcc import TARGET_RATE, DecodeError, clip_mfcc, decode_wav, mean_mfcc, resample
 
 
 def wav_bytes(samples: np.ndarray, rate: int, width: int = 2, channels: int = 1, extra_chunk: bool = False) -> bytes:
@@ -176,3 +176,29 @@ def test_damaged_chunk_lengths_give_rows_and_no_failure(spark):
     quality = {r.path: r.decodable for r in audio.audio_quality(files).collect()}
     assert quality == {path: path == "/x/0.wav" for path, _ in rows}
     assert sum(r.error is None for r in audio.extract_features(files).collect()) == 1
+
+
+@pytest.mark.parametrize("rate", [8_000, 16_000, 44_100, 48_000, 96_000])
+def test_resampled_wideband_clips_match_the_same_sound_at_the_target_rate(rate):
+    rng = np.random.default_rng(4)
+    band = 0.9 * min(rate, TARGET_RATE) / 2
+    tones = list(zip(rng.uniform(30, band, 400), rng.uniform(0, 6.28, 400), rng.uniform(0.2, 1, 400) / 400))
+
+    def sound(at):
+        t = np.arange(int(1.5 * at)) / at
+        return np.sin(np.pi * t / 1.5) * sum(a * np.sin(2 * np.pi * f * t + p) for f, p, a in tones)
+
+    found, want = resample(sound(rate), rate, TARGET_RATE), sound(TARGET_RATE)
+    assert abs(len(found) - len(want)) <= 1
+    n = min(len(found), len(want))
+    assert np.abs(found[:n] - want[:n]).max() < 1e-4 * np.abs(want).max()
+    a, b = (mean_mfcc(y, TARGET_RATE) for y in (found, want))
+    assert np.linalg.norm(a - b) <= 0.01 * np.linalg.norm(b)
+
+
+def test_resampling_removes_what_the_target_rate_cannot_hold():
+    t = np.arange(48_000) / 48_000
+    hum, whistle = np.sin(2 * np.pi * 300 * t), np.sin(2 * np.pi * 12_000 * t)
+    both, one = (resample(y, 48_000, TARGET_RATE) for y in (hum + whistle, hum))
+    assert np.abs(both - one)[500:-500].max() < 1e-5
+    assert len(resample(np.ones(1), 48_000, TARGET_RATE)) == 1
