@@ -126,6 +126,18 @@ def test_training_rows_are_bounded_and_repeatable(learnable):
     assert forest.bounded_sample(learnable, FEATS, 600).count() == 600
 
 
+def test_fitting_takes_few_tasks_however_the_rows_are_spread(spark, learnable):
+    tracker = spark.sparkContext.statusTracker()
+    spread = learnable.repartition(60).persist()
+    spread.count()
+    earlier = set(tracker.getJobIdsForGroup(None))  # forests are fitted in threads, outside any group
+    forest.train_multilabel(spread, LABELS[:1], FEATS, num_trees=2, max_depth=3, parallelism=1)
+    stages = [tracker.getStageInfo(s) for j in set(tracker.getJobIdsForGroup(None)) - earlier for s in tracker.getJobInfo(j).stageIds]
+    spread.unpersist()
+    fits = [s.numTasks for s in stages if s and "RandomForest.scala" in s.name]
+    assert fits and max(fits) <= forest.MAX_TRAINING_ROWS // forest.ROWS_PER_PARTITION
+
+
 def test_planning_scores_starts_no_job(spark, learnable, fitted):
     model_store.save_model(spark, fitted, fresh_path(spark, "models"))  # flattens the forests
     spark.sparkContext.setJobGroup("plan", "plan only")
