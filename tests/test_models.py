@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from soundtags.functions import decide
-from soundtags.operators import metrics
+from soundtags.operators import forest_arrays, metrics
 from soundtags.operators import model as forest
 from soundtags.operators.requests import score_requests
 from soundtags.session import fresh_path
@@ -138,6 +138,17 @@ def test_fitting_takes_few_tasks_however_the_rows_are_spread(spark, learnable):
     assert fits and max(fits) <= forest.MAX_TRAINING_ROWS // forest.ROWS_PER_PARTITION
 
 
+def test_scores_do_not_depend_on_the_rows_beside(spark, learnable, fitted, monkeypatch):
+    model_store.save_model(spark, fitted, fresh_path(spark, "models"))  # flattens the forests
+    x = np.array([[r[c] for c in FEATS] for r in learnable.limit(300).collect()])
+    x[0, 0], x[1, 1] = np.nan, np.inf
+    together = forest_arrays.evaluate(fitted.arrays, x)
+    alone = np.concatenate([forest_arrays.evaluate(fitted.arrays, row[None]) for row in x])
+    monkeypatch.setattr(forest_arrays, "CELLS_PER_CHUNK", 70)
+    assert np.array_equal(together, alone) and np.array_equal(together, forest_arrays.evaluate(fitted.arrays, x))
+    assert forest_arrays.evaluate(fitted.arrays, x[:0]).shape == (0, len(LABELS))
+
+
 def test_planning_scores_starts_no_job(spark, learnable, fitted):
     model_store.save_model(spark, fitted, fresh_path(spark, "models"))  # flattens the forests
     spark.sparkContext.setJobGroup("plan", "plan only")
