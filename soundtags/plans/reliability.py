@@ -3,6 +3,9 @@
 How likely a clip holds a sound, and how well each volunteer hears it, are
 estimated in turns: likely sounds show who is reliable, and reliable votes show
 what is likely.
+
+The votes are gathered by clip once and stay there. A turn moves only sums for
+each volunteer.
 """
 
 from __future__ import annotations
@@ -15,40 +18,78 @@ from soundtags.session import fresh_path
 from soundtags.sources.tables import read_table, stored
 
 ROUNDS = 20
+# A round moves a row for each volunteer in each partition of the votes, so these
+# are few: one for each core at most, until they would grow too large.
+ROWS_PER_PARTITION = 100_000
+MOST_ROWS_PER_PARTITION = 1_000_000
 
 
 def single_votes(annotations: DataFrame) -> DataFrame:
-    """(audio_filename, annotator_id, label, vote): the 0 and 1 votes of each
-    volunteer's latest row per clip."""
+    """(audio_filename, annotator_id, votes): for each label column in table order
+    the vote, 0 or 1, of each volunteer's latest row per clip, else NULL. All votes
+    on a clip lie in one partition."""
     labels = label_columns(annotations)
-    last = annotations.groupBy(KEY, "annotator_id").agg(F.max_by(F.struct(*[col(c) for c in labels]), "annotated_at").alias("last"))
-    cells = F.array(*[F.struct(F.lit(c).alias("label"), F.col("last")[c].cast("int").alias("vote")) for c in labels])
-    return last.select(KEY, "annotator_id", F.inline(cells)).where("vote in (0, 1)")
-
-
-def volunteer_skill(votes: DataFrame, truth: DataFrame) -> DataFrame:
-    """(annotator_id, label, hits, rejections): how often a volunteer hears a
-    sound that is there, and no sound where there is none. Sums combine before
-    the shuffle, so a volunteer who did much of the work does not skew it."""
-    p, vote = F.col("probability"), F.col("vote")
-    return votes.join(truth, [KEY, "label"]).groupBy("annotator_id", "label").agg(
-        ((1 + F.sum(p * vote)) / (2 + F.sum(p))).alias("hits"),
-        ((1 + F.sum((1 - p) * (1 - vote))) / (2 + F.sum(1 - p))).alias("rejections"),
-    )
+    rows = annotations.select(KEY, "annotator_id", "annotated_at", F.array(*[col(c).cast("int") for c in labels]).alias("votes"))
+    n, cores = annotations.count(), annotations.sparkSession.sparkContext.defaultParallelism
+    partitions = max(1, min(n // ROWS_PER_PARTITION, cores), -(-n // MOST_ROWS_PER_PARTITION))
+    last = rows.repartition(partitions, KEY).groupBy(KEY, "annotator_id").agg(F.max_by("votes", "annotated_at").alias("votes"))
+    known = F.transform("votes", lambda v: F.when(v.isin(0, 1), v.cast("byte")))
+    return last.select(KEY, "annotator_id", known.alias("votes"))
+
+
+def _by_label(expression: str, n_labels: int) -> str:
+    """An SQL array of ``expression`` for each label number ``{i}``."""
+    return "array(" + ", ".join(expression.format(i=i) for i in range(n_labels)) + ")"
+
+
+def vote_shares(votes: DataFrame, n_labels: int) -> DataFrame:
+    """Adds ``probability``: for each label, the share of the clip's votes that are 1."""
+    return votes.selectExpr("*", _by_label(f"avg(votes[{{i}}]) OVER (PARTITION BY {KEY})", n_labels) + " AS probability")
 
 
-def likely_labels(votes: DataFrame, skill: DataFrame, truth: DataFrame) -> DataFrame:
-    """(audio_filename, label, votes, probability) by the votes' reliability and
-    by how common each label is in ``truth``."""
-    heard = F.col("vote") == 1
-    against = F.log(F.when(heard, 1 - F.col("rejections")).otherwise(F.col("rejections")))
-    in_favour = F.log(F.when(heard, F.col("hits")).otherwise(1 - F.col("hits")))
-    odds = votes.join(skill, ["annotator_id", "label"]).groupBy(KEY, "label").agg(
-        F.count(F.lit(1)).alias("votes"), F.sum(against - in_favour).alias("against")
+def likely_labels(votes: DataFrame, skill: DataFrame, n_labels: int) -> DataFrame:
+    """Adds ``probability``: for each label, how likely the vote's clip holds it, by
+    the reliability of all votes on the clip and by how common the label is."""
+    against = f"sum(CASE votes[{{i}}] WHEN 1 THEN if_heard[{{i}}] WHEN 0 THEN if_not[{{i}}] END) OVER (PARTITION BY {KEY})"
+    other = f"(1 - common[{{i}}]) * exp(least({against}, 700D))"  # exp stays finite
+    # One short row for each volunteer; the votes stay where they are.
+    known = votes.join(F.broadcast(weights(skill)), "annotator_id")
+    return known.selectExpr(*votes.columns, _by_label(f"common[{{i}}] / (common[{{i}}] + {other})", n_labels) + " AS probability")
+
+
+def volunteer_skill(votes: DataFrame, n_labels: int) -> DataFrame:
+    """(annotator_id, skill), with for each label how often the volunteer hears a
+    sound that is there (``hits``), and no sound where there is none
+    (``rejections``). Both are NULL without a vote. ``clips`` and ``present`` add up,
+    over all volunteers, to the clips with votes and their probabilities.
+
+    Sums combine before the shuffle, so a volunteer who did much of the work does
+    not skew it."""
+    part = f"if(votes[{{i}}] IS NULL, NULL, 1 / count(votes[{{i}}]) OVER (PARTITION BY {KEY}))"  # each vote's part of its clip
+    rows = votes.selectExpr("annotator_id", "votes", "probability", _by_label(part, n_labels) + " AS part")
+    sums = """struct(
+        count_if(votes[{i}] = 1) AS yes, count_if(votes[{i}] = 0) AS no,
+        coalesce(sum(if(votes[{i}] = 1, probability[{i}], NULL)), 0D) AS heard,
+        coalesce(sum(if(votes[{i}] = 0, probability[{i}], NULL)), 0D) AS missed,
+        sum(part[{i}]) AS clips, sum(part[{i}] * probability[{i}]) AS present)"""
+    skill = """transform(sums, s -> struct(
+        if(s.yes + s.no > 0, (1 + s.heard) / (2 + s.heard + s.missed), NULL) AS hits,
+        if(s.yes + s.no > 0, (1 + s.no - s.missed) / (2 + s.yes + s.no - s.heard - s.missed), NULL) AS rejections,
+        s.clips AS clips, s.present AS present)) AS skill"""
+    return rows.groupBy("annotator_id").agg(F.expr(_by_label(sums, n_labels)).alias("sums")).selectExpr("annotator_id", skill)
+
+
+def weights(skill: DataFrame) -> DataFrame:
+    """What a volunteer's 1 (``if_heard``) and 0 (``if_not``) say against each label,
+    as logarithms, and how ``common`` the labels are over all clips."""
+    totals = skill.select(F.posexplode("skill")).groupBy("pos").agg((F.sum("col.present") / F.sum("col.clips")).alias("common"))
+    common = totals.agg(F.array_sort(F.collect_list(F.struct("pos", "common"))).alias("labels"))  # one for each label
+    return skill.crossJoin(F.broadcast(common)).select(
+        "annotator_id",
+        F.transform("skill", lambda s: F.log(1 - s.rejections) - F.log(s.hits)).alias("if_heard"),
+        F.transform("skill", lambda s: F.log(s.rejections) - F.log(1 - s.hits)).alias("if_not"),
+        F.col("labels.common").alias("common"),
     )
-    common = truth.groupBy("label").agg(F.avg("probability").alias("common"))
-    other = (1 - F.col("common")) * F.exp(F.least("against", F.lit(700.0)))  # exp stays finite
-    return odds.join(common, "label").select(KEY, "label", "votes", (F.col("common") / (F.col("common") + other)).alias("probability"))
 
 
 def estimate_true_labels(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
@@ -57,15 +98,24 @@ def estimate_true_labels(spark: SparkSession, folder: str, out_path: str | None
 
     The result is written to ``out_path``, or to a new folder under the shared
     one, and the volunteers' reliability beside it, to ``<out_path>_volunteers``.
-    Every round is stored, so plans stay short and lost executors cost one round.
+    The volunteers' sums of every round are stored, so plans stay short.
     """
     out_path = (out_path or fresh_path(spark, "true_labels")).rstrip("/")
-    votes = stored(single_votes(read_table(spark, folder, "annotations")), fresh_path(spark, "votes"))
-    truth = votes.groupBy(KEY, "label").agg(F.count(F.lit(1)).alias("votes"), F.avg("vote").alias("probability"))
-    truth = stored(truth, fresh_path(spark, "true_labels_round"))
-    for turn in range(1, ROUNDS + 1):
-        last = turn == ROUNDS
-        known = truth.select(KEY, "label", "probability")
-        skill = stored(volunteer_skill(votes, known), f"{out_path}_volunteers" if last else fresh_path(spark, "volunteers_round"))
-        truth = stored(likely_labels(votes, skill, known), out_path if last else fresh_path(spark, "true_labels_round"))
-    return truth
+    annotations = read_table(spark, folder, "annotations")
+    labels = label_columns(annotations)
+    n = len(labels)
+    names = F.array(*[F.lit(c) for c in labels])
+    votes = single_votes(annotations).persist()
+    try:
+        known = vote_shares(votes, n)
+        for _ in range(ROUNDS):
+            skill = stored(volunteer_skill(known, n), fresh_path(spark, "volunteers_round"))
+            known = likely_labels(votes, skill, n)
+        people = skill.select("annotator_id", F.inline(F.arrays_zip(names.alias("label"), F.col("skill"))))
+        stored(people.select("annotator_id", "label", "skill.hits", "skill.rejections").where("hits is not null"), f"{out_path}_volunteers")
+        counts = F.array(*[F.count(F.col("votes")[i]) for i in range(n)]).alias("votes")
+        clips = known.groupBy(KEY).agg(counts, F.first("probability").alias("probability"))
+        cells = F.arrays_zip(names.alias("label"), F.col("votes"), F.col("probability"))
+        return stored(clips.select(KEY, F.inline(cells)).where("votes > 0"), out_path)
+    finally:
+        votes.unpersist()

@@ -77,3 +77,16 @@ def test_true_labels_follow_the_turns_worked_in_plain_python(spark, tmp_path, mo
         want |= {(c, label): (len(of[c]), pytest.approx(p[c], abs=1e-9)) for c in clips}
     assert got == want
     assert spark.read.parquet(f"{out}_volunteers").where(F.col("hits") > 0).count() == 8
+
+
+def test_a_round_of_estimates_leaves_the_votes_in_place(spark, monkeypatch):
+    monkeypatch.setattr(reliability, "ROWS_PER_PARTITION", 5)
+    rows = [(f"c{i % 7}", i % 3, datetime.datetime(2025, 3, 1), i % 2) for i in range(21)]
+    annotations = spark.createDataFrame(rows, "audio_filename string, annotator_id long, annotated_at timestamp, a_presence int")
+    votes = reliability.single_votes(annotations).persist()
+    skill = reliability.volunteer_skill(reliability.vote_shares(votes, 1), 1).localCheckpoint()
+    again = reliability.volunteer_skill(reliability.likely_labels(votes, skill, 1), 1)
+    plan = again._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+    votes.unpersist()
+    assert "hashpartitioning(annotator_id" in plan and "hashpartitioning(audio_filename" not in plan
+    assert "SortMergeJoin" not in plan
