@@ -13,6 +13,7 @@ from soundtags.operators import model as forest
 from soundtags.operators.requests import score_requests
 from soundtags.session import fresh_path
 from soundtags.sources import model_store
+from soundtags.streaming.jobs import label_counts_of
 
 FEATS = [f"mfcc_{i}" for i in range(4)]
 LABELS = ["p_presence", "q_presence", "never_presence", "always_presence"]
@@ -159,6 +160,16 @@ def test_planning_scores_starts_no_job(spark, learnable, fitted):
     assert not jobs
 
 
+def test_counting_labels_scores_each_request_once(spark, fitted, capsys):
+    requests = spark.range(3).select("id", F.array(*[F.lit(2.0)] * 4), F.lit(0.2), F.lit(1)).toDF("request_id", "mfcc", "threshold", "top_k")
+    path = fresh_path(spark, "requests")
+    requests.write.parquet(path)
+    counts = label_counts_of(score_requests(fitted, spark.read.parquet(path)))
+    counts.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert sum(r["count"] for r in counts.collect()) == 3
+
+
 def test_damaged_model_is_not_reported_as_missing(spark):
     path = fresh_path(spark, "models")
     version = model_store.new_version(path)
