@@ -150,6 +150,23 @@ def test_scores_do_not_depend_on_the_rows_beside(spark, learnable, fitted, monke
     assert forest_arrays.evaluate(fitted.arrays, x[:0]).shape == (0, len(LABELS))
 
 
+def test_values_on_a_threshold_go_left(spark, learnable, fitted):
+    model_store.save_model(spark, fitted, fresh_path(spark, "models"))  # flattens the forests
+    cuts = fitted.arrays.cuts
+    values = [c for f in cuts for c in f] + [float("inf"), float("-inf"), 0.0, -0.0]
+    rows = [(i, *[float(cuts[f][i % len(cuts[f])]) if i % 5 != f else float(v) for f in range(4)]) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "i int, " + ", ".join(f"{c} double" for c in FEATS))
+    expected = [r.scores for r in forest.score_fitted(fitted, df).orderBy("i").collect()]
+    x = np.array([r[1:] for r in rows])
+    assert np.abs(forest_arrays.evaluate(fitted.arrays, x) - expected).max() < 1e-12
+
+
+def test_a_step_through_a_tree_reads_one_number_of_its_node(spark, fitted):
+    model_store.save_model(spark, fitted, fresh_path(spark, "models"))  # flattens the forests
+    by_node = [k for k, v in vars(fitted.arrays).items() if isinstance(v, np.ndarray) and len(v) >= fitted.arrays.n_nodes]
+    assert len(by_node) == 2  # the way on, and the share that a leaf ends with
+
+
 def test_planning_scores_starts_no_job(spark, learnable, fitted):
     model_store.save_model(spark, fitted, fresh_path(spark, "models"))  # flattens the forests
     spark.sparkContext.setJobGroup("plan", "plan only")
