duplicate_documents: exchange shingles once to find the texts that meet

Symptom: Finding near-duplicate documents shuffled 9.5 times its input: 4,861 MB written and 5,579 MB read for 0.51 GB of documents.
Evidence: Every text's rare shingles were exchanged twice (1,114 MB to find the shingles that several texts hold, 654 MB to join the texts to them), and pairs of unlike length still had their set summaries joined.
Fix: One window over each shingle names the text to compare the others with and leaves out shingles of a single text, so nothing is joined back; pairs must pass the length and positional filter before any summary or text is read.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1048 -> 731 s, shuffle 6.06 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 3.92 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 8175 -> 6282 s, shuffle 74.87 -> 54.34 GB, spill 0.00 -> 0.00 GB, read 47.05 -> 41.65 GB, longest task 152 -> 143 s, peak JVM execution memory of a task 537 -> 310 MB; with hot keys, at 0.6 GB of input CPU 6922 -> 7727 s, shuffle 1.72 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.35 GB, longest task 951 -> 789 s, peak JVM execution memory of a task 172 -> 316 MB.

@@ -20,7 +20,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from soundtags.llm.batches import map_batches, texts, windows, word_hashes, written
@@ -54,20 +54,17 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     sums = written(table.where("n > 0").groupBy("class").agg(F.first("summary").alias("summary"), F.first("wide").alias("wide")))
 
-    rows = table.select("class", "n", "rarity", F.posexplode("prefix").alias("at", "shingle"))
-    met = rows.groupBy("shingle").agg(F.min(F.struct("rarity", "class"))["class"].alias("hub"), F.min("class").alias("low"), F.max("class").alias("high"))
-    met = written(met.where("low < high").select("shingle", "hub"))
-    members = written(rows.drop("rarity").join(met, "shingle").dropDuplicates(["shingle", "class"]))
+    members = written(_members(table))
 
-    hubs = members.where("class <> hub").select(F.col("hub").alias("a"), F.col("class").alias("b"))
-    links = _verified(hubs.distinct(), documents, sums, classes)
+    hubs = members.withColumns({"a": F.col("hub.class"), "n_a": F.col("hub.n"), "at_a": F.col("hub.at"), "b": F.col("class"), "n_b": F.col("n"), "at_b": F.col("at")})
+    links = _verified(hubs.where(_may_share()).select("a", "b").distinct(), documents, sums, classes)
     roots = components(links)
 
     # Classes that meet on a shingle but are not yet connected.
-    named = members.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
+    named = members.drop("hub").join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     named = written(named)
     apart = written(named.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("shingle"))
-    named = written(named.join(apart, "shingle").where("class <> hub").drop("hub").join(sums.select("class", "wide"), "class"))
+    named = written(named.join(apart, "shingle").join(sums.select("class", "wide"), "class"))
     left, right = named.alias("l"), named.alias("r")
     rest = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.class") < F.col("r.class")) & (F.col("l.root") != F.col("r.root")))
     rest = rest.select(F.col("l.class").alias("a"), F.col("r.class").alias("b"), *_sides("l.", "r."))
@@ -155,6 +152,15 @@ def _prefixes(documents: DataFrame, counts: np.ndarray) -> DataFrame:
     return map_batches(documents, make, f"doc_id {kind}, n long, class long, rarity double, summary binary, wide array<int>, prefix array<long>")
 
 
+def _members(table: DataFrame) -> DataFrame:
+    """The classes that meet on each shingle, once each, with their ``hub``: the
+    one that the others are compared with first, which has no row of its own."""
+    rows = table.select("class", "n", "rarity", F.posexplode("prefix").alias("at", "shingle"))
+    best = Window.partitionBy("shingle").orderBy("rarity", "class")  # rows of one class follow each other
+    rows = rows.withColumns({"hub": F.first(F.struct("class", "n", "at")).over(best), "before": F.lag("class").over(best)})
+    return rows.where("class <> hub.class and class <> before").select("shingle", "class", "n", "at", "hub")
+
+
 def _verified(pairs: DataFrame, documents: DataFrame, sums: DataFrame, classes: DataFrame) -> DataFrame:
     """Those pairs of classes (a, b) whose shingle sets are alike."""
     pairs = written(_kept_pairs(pairs, sums, "summary", may_be_alike))
@@ -200,13 +206,18 @@ def _sides(left: str, right: str) -> list[Column]:
     return [F.col(f"{side}{c}").alias(f"{c}_{name}") for side, name in ((left, "a"), (right, "b")) for c in ("n", "at", "wide")]
 
 
-def _may_link() -> Column:
+def _may_share() -> Column:
     """Length and positional filter: what two sets can share at most if the
     shingle they meet on is their first common one, as nothing before its place
-    in either set is then shared; and what they can share in each of the wider
-    ranges. Alike sets meet on their first common shingle too, so none is lost."""
+    in either set is then shared. Alike sets meet on their first common shingle
+    too, so none is lost."""
     shared = F.least(F.expr("n_a - at_a"), F.expr("n_b - at_b"))
     alike = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * PERCENT
-    least = (F.col("n_a") + F.col("n_b")) * PERCENT
+    return alike & (shared * (100 + PERCENT) >= (F.col("n_a") + F.col("n_b")) * PERCENT)
+
+
+def _may_link() -> Column:
+    """As :func:`_may_share`, and by what two sets can share in each of the wider
+    ranges."""
     ranges = F.aggregate(F.zip_with("wide_a", "wide_b", lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
-    return alike & (shared * (100 + PERCENT) >= least) & (ranges * (100 + PERCENT) >= least)
+    return _may_share() & (ranges * (100 + PERCENT) >= (F.col("n_a") + F.col("n_b")) * PERCENT)

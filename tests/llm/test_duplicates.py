@@ -54,6 +54,32 @@ def test_texts_that_share_most_words_are_not_all_compared(spark, prose, monkeypa
     assert sum(compared) < 1_500
 
 
+def test_texts_of_unlike_length_are_not_compared(spark, prose, monkeypatch):
+    """Parts of a text have their rarest shingles in common with the whole, but
+    are too short to be alike: no shingle sets are read for them."""
+    whole, compared = prose(200, 41), []
+    parts = [whole] * 20 + [whole[:40]] + [whole[40:120]] * 5 + [whole[120:]] * 5
+    verified = jaccard._verified
+    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    found = jaccard.near_duplicates(spark.createDataFrame([(k, " ".join(p)) for k, p in enumerate(parts)], "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == {0, 20, 21, 26}
+    assert compared == [0, 0]
+
+
+def test_shingles_are_exchanged_once_to_find_who_meets(spark):
+    rows = [(1, 4, 0.5, [7, 8]), (1, 4, 0.5, [7, 8]), (2, 4, 0.1, [6, 8]), (3, 5, 0.9, [8, 9]), (3, 5, 0.9, [8, 9]), (4, 0, 0.0, [])]
+    members = jaccard._members(spark.createDataFrame(rows, "class long, n long, rarity double, prefix array<long>"))
+    assert sorted((r.shingle, r["class"], r.n, r.at, tuple(r.hub)) for r in members.collect()) == [(8, 1, 4, 1, (2, 4, 1)), (8, 3, 5, 0, (2, 4, 1))]
+    plan = members._jdf.queryExecution().sparkPlan().toString() + members._jdf.queryExecution().executedPlan().initialPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
+def test_rows_that_come_twice_keep_their_component(spark, odd_frame, odd_documents):
+    twice = jaccard.near_duplicates(odd_frame.union(odd_frame)).collect()
+    assert len(twice) == 2 * len(odd_documents)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in twice} == text_components(odd_documents)
+
+
 def test_one_of_each_keeps_columns_and_wordless_rows(spark, odd_frame, odd_documents):
     kept = jaccard.one_of_each(odd_frame)
     want = {i for i, (_, c) in text_components(odd_documents).items() if i == c}
