similar_vectors: add terms that most vectors hold in whole blocks

Symptom: Exact vector search spent 545 CPU seconds a GB on 51,282 vectors, 453 of them in Python.
Evidence: One zero among the vectors of a block was enough to add a term's products to picked places one by one; scoring 8,192 vectors against 513 queries took 4.0 s of CPU that way, and choosing the best of them 0.25 s.
Fix: A term's products are added to the whole block, zeros included, unless so few vectors hold it that picking their places costs less.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 142 -> 112 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 4819 -> 1620 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.30 GB, longest task 120 -> 37 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 149 -> 127 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -17,6 +17,7 @@ from soundtags.session import fresh_path, ship_code
 
 QUERY_BLOCK = 2_048  # queries sent at a time
 _ROWS = 1_024  # rows scored at a time
+_PICKING = 8  # cost of adding to a picked place, where adding to all costs 1 each
 
 
 def integer_vectors(table: DataFrame, vector: str = "embedding", scale: int = 1024) -> DataFrame:
@@ -93,14 +94,15 @@ def _best_of_partitions(vectors: DataFrame, query_ids: np.ndarray, query_terms:
 
 
 def scatter(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Scores of every query for every row, added up term by term."""
+    """Scores of every query for every row, added up term by term. A term that
+    few hold is added in their places only; for others, adding zeros too costs
+    less than picking places."""
     scores = np.zeros((len(queries), len(rows)), np.int64)
-    for term in range(min(queries.shape[1], rows.shape[1])):
-        asking = np.flatnonzero(queries[:, term])
-        postings = np.flatnonzero(rows[:, term])
-        weighted = queries[asking, term][:, None] * rows[postings, term]
-        if len(asking) == len(queries) and len(postings) == len(rows):
-            scores += weighted
+    weighted = np.empty_like(scores)
+    for asked, held in zip(np.ascontiguousarray(queries.T), np.ascontiguousarray(rows.T)):
+        asking, postings = np.flatnonzero(asked), np.flatnonzero(held)
+        if len(asking) * len(postings) * _PICKING < scores.size:
+            scores[np.ix_(asking, postings)] += np.multiply.outer(asked[asking], held[postings])
         else:
-            scores[np.ix_(asking, postings)] += weighted
+            scores += np.multiply.outer(asked, held, out=weighted)
     return scores

@@ -53,6 +53,15 @@ def test_search_equals_full_products(spark, monkeypatch):
     assert found == sorted(want)
 
 
+@pytest.mark.parametrize("held, picks", [(0.97, 0), (0.05, 12), (0.0, 12)])
+def test_places_are_picked_for_rare_terms_only(monkeypatch, held, picks):
+    rng, picked, ix = np.random.default_rng(4), [], np.ix_
+    queries, rows = (rng.integers(-1024, 1024, (n, 12 + n % 3)) * (rng.random((n, 12 + n % 3)) < held) for n in (300, 400))
+    monkeypatch.setattr(np, "ix_", lambda *places: picked.append(places) or ix(*places))
+    assert (search.scatter(queries, rows) == queries @ rows[:, :12].T).all()
+    assert len(picked) == picks
+
+
 def test_search_with_few_rows(spark):
     table = spark.createDataFrame([(100, [1]), (1, [2]), (2, [])], "vec_id long, terms array<long>")
     assert [tuple(r) for r in search.top_k(table, table.where("vec_id = 100")).orderBy("rank").collect()] == [(100, 1, 1, 2), (100, 2, 2, 0)]
