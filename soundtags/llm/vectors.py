duplicate_vectors: compare lists of vectors as Arrow tables

Symptom: Finding near-duplicate vectors took 3,234 CPU seconds a GB on 51,282 vectors, 2,918 of them in Python.
Evidence: One stage, which compares the vectors of each list, held nearly all of it; lists have 23 vectors on average, and a profile showed the time in building and reading a data frame for each list, not in the cosines.
Fix: Spark hands each list over as an Arrow table, whose vectors are read as one array; lists, cosines and links are as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 375 -> 270 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 1343 -> 755 s, shuffle 4.37 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.30 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 0.6 GB of input CPU 339 -> 284 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -17,6 +17,8 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -155,28 +157,31 @@ def _compare(listed: DataFrame, least: float) -> DataFrame:
     and the smallest point that links in the task lead to."""
     ship_code()
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        own, other = group["own"].to_numpy(), group["other"].to_numpy()
-        units = np.stack(group["unit"])
+    def compare(group: pa.Table) -> pa.Table:
+        # Most lists are short, so what each costs besides its cosines counts.
+        own, other, point, weight = (group[c].to_numpy() for c in ("own", "other", "point", "weight"))
+        units = pc.list_flatten(group["unit"]).to_numpy().reshape(len(point), -1)
         linked = units @ units.T >= least
         if (own != other).any():  # of two blocks, only pairs between them
             linked &= own[:, None] != own
         np.fill_diagonal(linked, False)
         used = np.flatnonzero(linked.any(1))
-        linked, point = linked[np.ix_(used, used)], group["point"].to_numpy()[used]
+        linked, point = linked[np.ix_(used, used)], point[used]
         if len(used):
-            linked &= ~_met_before(np.stack(group["lists"].to_numpy()[used]), group["list"].iloc[0])
+            lists = pc.list_flatten(group["lists"]).to_numpy().reshape(len(own), -1)
+            linked &= ~_met_before(lists[used], group["list"][0].as_py())
         root = point.copy()
         while len(used):
             lower = np.minimum(root, np.where(linked, root, np.iinfo(np.int64).max).min(1))
             if (lower == root).all():
                 break
             root = lower
-        found = pd.DataFrame({"point": point, "links": linked @ group["weight"].to_numpy()[used], "root": root})
-        return found[found["links"] > 0]
+        links = linked @ weight[used]
+        some = links > 0
+        return pa.table({"point": point[some], "links": links[some], "root": root[some]})
 
     pair = [F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
-    return listed.groupBy("label", "size", "list", *pair).applyInPandas(compare, "point long, links long, root long")
+    return listed.groupBy("label", "size", "list", *pair).applyInArrow(compare, "point long, links long, root long")
 
 
 def _met_before(lists: np.ndarray, current: int) -> np.ndarray:

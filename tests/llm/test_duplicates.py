@@ -163,6 +163,22 @@ def test_near_duplicate_vectors_against_all_pairs(spark, monkeypatch):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found.values())
 
 
+def test_short_lists_are_compared_without_data_frames(spark):
+    """Two of three vectors are alike; they are counted in their first list only."""
+    rows = [(1, "a", [1.0, 0.0], 2, [4, 9]), (2, "a", [1.0, 0.0], 3, [4, 9]), (3, "a", [0.0, 1.0], 1, [4, 9]), (4, "b", [1.0, 0.0], 1, [4, 9])]
+    table = spark.createDataFrame(rows, "point long, label string, unit array<double>, weight long, lists array<long>")
+    listed = table.selectExpr("*", "size(unit) as size", "explode(lists) as list", "0 as own", "0 as other")
+    found = vectors._compare(listed, 0.98)
+    assert sorted(map(tuple, found.collect())) == [(1, 3, 1), (2, 2, 1)]
+    assert "FlatMapGroupsInArrow" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_vectors_with_repeated_and_missing_ids(spark):
+    rows = [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (None, [1.0, 0.01], 1), (4, None, 1), (5, [1.0, 0.0], None), (6, [0.0, 1.0], 1)]
+    found = vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, [(1, 2, 1, True), (1, 2, 1, True), (None, 2, 1, None), (4, 0, 4, True), (5, 0, 5, True), (6, 0, 6, True)]))
+
+
 def test_near_copies_of_one_vector_in_a_third_of_the_rows(spark):
     rng = np.random.default_rng(5)
     units = np.concatenate([rng.normal(size=64) + rng.normal(size=(700, 64)) * 0.1, rng.normal(size=(1400, 64))])
